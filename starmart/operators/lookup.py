@@ -41,3 +41,12 @@ def lookup_key(
 def drop_unresolved(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Remove rows missing any of ``keys``; null measures stay."""
     return df.dropna(how="any", subset=list(keys))
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
+
+    The rows are counted first, so the hint is only given behind a size check;
+    a larger frame is returned unchanged and joined by shuffling.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
