@@ -22,6 +22,7 @@ from starmart.functions import (
     strip_text,
 )
 from starmart.functions.dates import is_exact_short_date
+from starmart.operators.components import connected_components, one_edit_links
 from starmart.operators.lookup import bounded_broadcast
 from starmart.operators.quantiles import group_lower_median, median_absolute_deviation
 from starmart.plans.registrations import (
@@ -30,6 +31,7 @@ from starmart.plans.registrations import (
     province_name,
 )
 from starmart.sources.tables import REGISTRATION_FIELDS, read_registrations, read_source
+from starmart.sources.workspace import cut_lineage
 
 
 def _count_rows() -> Column:
@@ -452,3 +454,33 @@ def appraisal_outliers_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def reference_parity_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """How the original job's defects change the fact."""
     return parity_metrics(read_registrations(spark, source_dir))
+
+
+def brand_variant_clusters(clean: DataFrame, min_length: int = 4) -> DataFrame:
+    """Clusters of brand spellings linked by single typing errors, chained transitively.
+
+    Nodes are the cleaned brands of at least ``min_length`` characters; two are
+    linked when one insertion, deletion or substitution turns one into the
+    other. Each node is reported with its cluster's most registered spelling
+    (ties to the smallest), its own rows and the cluster's node count.
+    """
+    counts = clean.where(F.col("marca").isNotNull() & (F.length("marca") >= min_length)).groupBy("marca").agg(
+        _count_rows().alias("registrations")
+    )
+    nodes = cut_lineage(counts)
+    vertices = nodes.select(F.concat(F.lit("v:"), F.col("marca")).alias("id"))
+    labels = connected_components(one_edit_links(nodes, "marca"), vertices)
+    members = labels.where(F.col("id").startswith("v:")).select(
+        F.expr("substring(id, 3)").alias("marca"), F.col("label").alias("_component")
+    )
+    tagged = nodes.join(members, "marca")
+    per_component = tagged.groupBy("_component").agg(
+        F.min_by("marca", F.struct(-F.col("registrations"), F.col("marca"))).alias("cluster"),
+        _count_rows().alias("cluster_size"),
+    )
+    return tagged.join(per_component, "_component").select("marca", "cluster", "registrations", "cluster_size")
+
+
+def brand_variant_clusters_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Brand spellings clustered by single typing errors."""
+    return brand_variant_clusters(clean_registrations(read_registrations(spark, source_dir)))

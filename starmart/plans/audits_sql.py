@@ -208,3 +208,16 @@ UNION ALL SELECT 'lost_padded_canton', {_parity("count(*) FILTER (WHERE craw IS
 UNION ALL SELECT 'extra_canton_copies', {_parity("coalesce(sum(members - 1) FILTER (WHERE craw IS NOT NULL AND craw = r.c), 0)::BIGINT")}
 UNION ALL SELECT 'redated', {_parity("count(*) FILTER (WHERE dd IS NOT NULL AND dw IS NOT NULL AND dd <> dw)")}
 UNION ALL SELECT 'lost_date_as_written', {_parity("count(*) FILTER (WHERE dd IS NOT NULL AND dw IS NULL)")}"""
+
+# Brute force: every pair of nodes compared by edit distance, components by recursive reachability.
+BRAND_VARIANT_CLUSTERS_SQL = f"""WITH RECURSIVE {clean_cte()},
+nodes AS (SELECT marca, count(*) AS registrations FROM clean
+          WHERE marca IS NOT NULL AND length(marca) >= 4 GROUP BY marca),
+links AS (SELECT a.marca AS a, b.marca AS b FROM nodes a JOIN nodes b
+          ON a.marca <> b.marca AND abs(length(a.marca) - length(b.marca)) <= 1 AND levenshtein(a.marca, b.marca) = 1),
+reach(node, other) AS (SELECT marca, marca FROM nodes UNION SELECT l.b, r.other FROM reach r JOIN links l ON l.a = r.node),
+comp AS (SELECT node AS marca, min(other) AS component FROM reach GROUP BY node),
+tagged AS (SELECT n.marca, n.registrations, c.component FROM nodes n JOIN comp c USING (marca)),
+per AS (SELECT component, count(*) AS cluster_size,
+               arg_min(marca, (-registrations, marca)) AS cluster FROM tagged GROUP BY component)
+SELECT t.marca, p.cluster, t.registrations, p.cluster_size FROM tagged t JOIN per p USING (component)"""

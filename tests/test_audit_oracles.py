@@ -27,6 +27,7 @@ CASES = [
     (A.fuel_type_imputation_job, S.FUEL_TYPE_IMPUTATION_SQL),
     (A.appraisal_outliers_job, S.APPRAISAL_OUTLIERS_SQL),
     (A.reference_parity_report, S.REFERENCE_PARITY_REPORT_SQL),
+    (A.brand_variant_clusters_job, S.BRAND_VARIANT_CLUSTERS_SQL),
 ]
 
 
