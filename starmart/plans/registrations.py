@@ -224,10 +224,12 @@ def resolve_fact(
     location: Dimension,
     time: Dimension,
     as_written: bool = False,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Look up the four keys for every row with a valid date; drop rows lacking one.
 
     Nothing is deduplicated or aggregated: repeated rows stay repeated.
+    ``carry`` names extra columns of ``prepared`` to keep in front of the fact's.
     """
     rows = prepared.where(F.col("fecha_proceso").isNotNull())
     pais = "pais_raw" if as_written else "pais"
@@ -238,10 +240,10 @@ def resolve_fact(
     rows = lookup_key(rows, technology.frame, tech_on, "tecnologia_key", dim_rows=technology.rows)
     rows = lookup_key(rows, location.frame, [(canton, "canton")], "ubicacion_key", dim_rows=location.rows)
     rows = lookup_key(rows, time.frame, [("fecha_proceso", "fecha")], "tiempo_key", dim_rows=time.rows)
-    return drop_unresolved(rows, FACT_KEYS).select(*FACT_COLUMNS)
+    return drop_unresolved(rows, FACT_KEYS).select(*carry, *FACT_COLUMNS)
 
 
-def build_star(raw: DataFrame, as_written: bool = False) -> Star:
+def build_star(raw: DataFrame, as_written: bool = False, carry: tuple[str, ...] = ()) -> Star:
     """Build the four dimensions, then the fact, from one raw registrations frame.
 
     Each dimension is a pruned scan plus a map-side-combined aggregation; the
@@ -253,7 +255,7 @@ def build_star(raw: DataFrame, as_written: bool = False) -> Star:
     technology = dim_technology(prepared)
     location = dim_location(prepared, as_written)
     time = dim_time(prepared)
-    fact = resolve_fact(prepared, vehicle, technology, location, time, as_written)
+    fact = resolve_fact(prepared, vehicle, technology, location, time, as_written, carry)
     return Star(vehicle, technology, location, time, fact)
 
 

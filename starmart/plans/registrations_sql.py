@@ -170,11 +170,12 @@ dim_time AS (
   FROM clean WHERE fecha_proceso IS NOT NULL GROUP BY fecha_proceso)"""
 
 
-def fact_cte(as_written: bool = False) -> str:
+def fact_cte(as_written: bool = False, lines: bool = False) -> str:
     pais = "c.pais_raw" if as_written else "c.pais"
     canton = "c.canton_raw" if as_written else "c.canton"
+    extra = "c.lote, c.linea, " if lines else ""
     return f"""fact AS (
-  SELECT c.categoria, v.vehiculo_key, t.tecnologia_key, u.ubicacion_key, d.tiempo_key, c.avaluo, c.cilindraje
+  SELECT {extra}c.categoria, v.vehiculo_key, t.tecnologia_key, u.ubicacion_key, d.tiempo_key, c.avaluo, c.cilindraje
   FROM clean c
   JOIN dim_vehicle v ON c.marca IS NOT DISTINCT FROM v.marca AND c.modelo IS NOT DISTINCT FROM v.modelo
     AND {pais} IS NOT DISTINCT FROM v.pais AND c.anio_modelo IS NOT DISTINCT FROM v.anio_modelo
@@ -186,9 +187,9 @@ def fact_cte(as_written: bool = False) -> str:
   JOIN dim_time d ON c.fecha_proceso = d.fecha)"""
 
 
-def star_sql(select: str, as_written: bool = False) -> str:
+def star_sql(select: str, as_written: bool = False, lines: bool = False) -> str:
     """``select`` over the CTEs clean, dim_vehicle, dim_technology, dim_location, dim_time, fact."""
-    return f"WITH {clean_cte(as_written)},\n{dims_cte(as_written)},\n{fact_cte(as_written)}\n{select}"
+    return f"WITH {clean_cte(as_written)},\n{dims_cte(as_written)},\n{fact_cte(as_written, lines)}\n{select}"
 
 
 # A view of fact rows with the attributes of their members.
@@ -216,3 +217,6 @@ BUILD_DIM_LOCATION_SQL = star_sql("SELECT * FROM dim_location")
 BUILD_DIM_TIME_SQL = star_sql("SELECT * FROM dim_time")
 BUILD_FACT_REGISTRATIONS_SQL = star_sql("SELECT * FROM fact")
 FACT_REGISTRATIONS_AS_WRITTEN_SQL = star_sql("SELECT * FROM fact", as_written=True)
+
+UPSERT_VEHICLE_DIMENSION_INCREMENTAL_SQL = BUILD_DIM_VEHICLE_SQL
+MERGE_FACT_BY_BATCH_SQL = star_sql("SELECT * FROM fact", lines=True)
