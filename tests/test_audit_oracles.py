@@ -8,7 +8,7 @@ from starmart.plans import audits as A
 from starmart.plans import audits_sql as S
 
 from compare import assert_same_rows
-from conftest import duck_for
+from support import duck_for
 
 CASES = [
     (A.fact_loss_by_batch_job, S.FACT_LOSS_BY_BATCH_SQL),

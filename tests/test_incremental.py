@@ -6,7 +6,7 @@ from starmart.plans import incremental as I
 from starmart.plans import registrations_sql as S
 
 from compare import assert_same_rows
-from conftest import duck_for
+from support import duck_for
 
 
 def test_upsert_equals_full_dimension(spark, small_dir):

@@ -8,7 +8,7 @@ from starmart.plans import reports as P
 from starmart.plans import reports_sql as S
 
 from compare import assert_same_rows
-from conftest import duck_for
+from support import duck_for
 
 CASES = [
     (P.registrations_by_province_quarter_class, S.REGISTRATIONS_BY_PROVINCE_QUARTER_CLASS_SQL),

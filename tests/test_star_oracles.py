@@ -8,7 +8,7 @@ from starmart.plans import registrations as R
 from starmart.plans import registrations_sql as S
 
 from compare import assert_same_rows
-from conftest import duck_for
+from support import duck_for
 
 CASES = [
     ("clean_registrations", R.clean_registrations_job, S.CLEAN_REGISTRATIONS_SQL),
