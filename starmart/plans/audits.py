@@ -26,7 +26,6 @@ from starmart.operators.components import connected_components, one_edit_links
 from starmart.operators.lookup import bounded_broadcast
 from starmart.operators.quantiles import group_lower_median, median_absolute_deviation
 from starmart.plans.registrations import (
-    build_star,
     clean_registrations,
     province_name,
 )
@@ -330,15 +329,17 @@ def appraisal_outliers(clean: DataFrame, min_rows: int = 5, threshold: float = 5
 
 
 def parity_metrics(raw: DataFrame) -> DataFrame:
-    """How the original job's defects change the fact, one row per metric.
-
-    The two fact sizes come from building both facts; the other metrics are
-    one aggregation over the raw rows, joined to the number of raw canton
-    spellings per stripped code (the as-written location members).
+    """How the original job's defects change the fact, one row per metric, in one pass.
+
+    The default fact holds every row with a valid date. In the as-written
+    fact a row needs a valid month-first-first date and a raw country already
+    in cleaned form (no other member can carry an uncleaned spelling), and it
+    appears once per as-written location member sharing its canton code: the
+    raw spellings of that code when the row's own canton is unpadded, none
+    when it is padded, one when it is null. Those spellings are counted per
+    code in a small aggregation joined back to the rows.
     """
     spark = raw.sparkSession
-    default_rows = build_star(raw).fact.count()
-    as_written_rows = build_star(raw, as_written=True).fact.count()
     canton_raw = null_if_missing(F.col("canton"))
     stripped = strip_text(canton_raw)
     members = raw.select(canton_raw.alias("_raw"), stripped.alias("_code")).distinct()
@@ -353,22 +354,21 @@ def parity_metrics(raw: DataFrame) -> DataFrame:
     )
     joined = rows.join(per_code, F.col("canton").eqNullSafe(F.col("_code")), "left")
     unpadded = F.col("canton_raw").isNotNull() & (F.col("canton_raw") == F.col("canton"))
+    copies = F.when(F.col("canton_raw").isNull(), F.lit(1)).when(unpadded, F.col("_members")).otherwise(F.lit(0))
+    written = F.col("d_written").isNotNull() & F.col("pais_raw").eqNullSafe(F.col("pais"))
     both_valid = F.col("d_default").isNotNull() & F.col("d_written").isNotNull()
     metrics = {
+        "rows_default": F.count("d_default"),
+        "rows_as_written": F.coalesce(F.sum(F.when(written, copies)), F.lit(0)),
         "lost_country": F.count(F.when(F.col("d_default").isNotNull() & ~F.col("pais_raw").eqNullSafe(F.col("pais")), 1)),
-        "lost_padded_canton": F.count(F.when(F.col("canton_raw").isNotNull() & (F.col("canton_raw") != F.col("canton")), 1)),
+        "lost_padded_canton": F.count(F.when(F.col("canton_raw").isNotNull() & ~unpadded, 1)),
         "extra_canton_copies": F.coalesce(F.sum(F.when(unpadded, F.col("_members") - 1)), F.lit(0)),
         "redated": F.count(F.when(both_valid & (F.col("d_default") != F.col("d_written")), 1)),
         "lost_date_as_written": F.count(F.when(F.col("d_default").isNotNull() & F.col("d_written").isNull(), 1)),
     }
     wide = joined.agg(*[expr.cast("long").alias(name) for name, expr in metrics.items()])
-    measured = wide.select(
-        F.explode(F.array(*[F.struct(F.lit(n).alias("metric"), F.col(n).alias("row_count")) for n in metrics])).alias("_m")
-    ).select("_m.metric", "_m.row_count")
-    totals = spark.createDataFrame(
-        [("rows_default", default_rows), ("rows_as_written", as_written_rows)], "metric string, row_count long"
-    )
-    return totals.unionByName(measured)
+    pairs = [F.struct(F.lit(n).alias("metric"), F.col(n).alias("row_count")) for n in metrics]
+    return wide.select(F.explode(F.array(*pairs)).alias("_m")).select("_m.metric", "_m.row_count")
 
 
 # Jobs over a folder of source tables -------------------------------------------------------
