@@ -8,17 +8,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.ranking import sequence_number
+from starmart.operators.ranking import SINGLE_TASK_MAX_ROWS, sequence_number
 
 FIRST_SEEN = "first_seen"
 
 
 @dataclass(frozen=True)
 class Dimension:
-    """A keyed dimension and its row count (known from numbering it)."""
+    """A keyed dimension and an upper bound on its rows (exact when it was counted)."""
 
     frame: DataFrame
-    rows: int
+    rows: int | None
 
 
 def distinct_first_seen(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -40,6 +40,7 @@ def build_dimension(
     derived: Mapping[str, Column] | None = None,
     *,
     member_keys: Sequence[str] | None = None,
+    rows_bound: int | None = None,
 ) -> Dimension:
     """Members of ``df`` on ``keys`` numbered 1..N by first appearance in ``order``.
 
@@ -47,9 +48,18 @@ def build_dimension(
     are broken by the natural key, so the numbering is reproducible. ``derived``
     columns are computed once per member, after deduplication. ``member_keys``
     are the output columns holding the natural key (``keys`` by default).
+
+    ``rows_bound`` is an upper bound on the members, such as the input's row
+    count. When it already shows the dimension small enough for the one-task
+    numbering path, the members are not counted; otherwise they are cached and
+    counted to choose the path.
     """
-    members = distinct_first_seen(df, keys, order).persist()
-    rows = members.count()
+    members = distinct_first_seen(df, keys, order)
+    if rows_bound is not None and rows_bound <= SINGLE_TASK_MAX_ROWS:
+        rows = rows_bound
+    else:
+        members = members.persist()
+        rows = members.count()
     keyed = sequence_number(members, [FIRST_SEEN, *keys], key_name, rows=rows)
     extra = [expr.alias(name) for name, expr in (derived or {}).items()]
     out_keys = list(member_keys) if member_keys is not None else list(keys)

@@ -32,7 +32,7 @@ from starmart.functions import (
     strip_text,
 )
 from starmart.operators.dimensions import Dimension, build_dimension
-from starmart.operators.lookup import drop_unresolved, lookup_key
+from starmart.operators.lookup import BROADCAST_MAX_ROWS, drop_unresolved, lookup_key
 from starmart.sources.tables import read_registrations
 
 # Rows are ordered by arrival: when the delivery file landed, the file, the line.
@@ -158,18 +158,18 @@ def clean_registrations(raw: DataFrame) -> DataFrame:
     return _prepared(raw).select(*CLEAN_COLUMNS)
 
 
-def dim_vehicle(clean: DataFrame) -> Dimension:
+def dim_vehicle(clean: DataFrame, rows_bound: int | None = None) -> Dimension:
     """Distinct vehicles on seven attributes, keyed by first appearance."""
-    return build_dimension(clean, VEHICLE_ATTRIBUTES, "vehiculo_key", ROW_ORDER)
+    return build_dimension(clean, VEHICLE_ATTRIBUTES, "vehiculo_key", ROW_ORDER, rows_bound=rows_bound)
 
 
-def dim_technology(clean: DataFrame) -> Dimension:
+def dim_technology(clean: DataFrame, rows_bound: int | None = None) -> Dimension:
     """Distinct (fuel, displacement) pairs with their displacement class."""
     derived = {"categoria_cilindraje": displacement_class(F.col("cilindraje"))}
-    return build_dimension(clean, TECHNOLOGY_ATTRIBUTES, "tecnologia_key", ROW_ORDER, derived)
+    return build_dimension(clean, TECHNOLOGY_ATTRIBUTES, "tecnologia_key", ROW_ORDER, derived, rows_bound=rows_bound)
 
 
-def dim_location(clean: DataFrame, as_written: bool = False) -> Dimension:
+def dim_location(clean: DataFrame, as_written: bool = False, rows_bound: int | None = None) -> Dimension:
     """Distinct cantons with province code and name.
 
     ``as_written`` takes members from the raw, unstripped codes and strips them
@@ -180,20 +180,23 @@ def dim_location(clean: DataFrame, as_written: bool = False) -> Dimension:
         "provincia_nombre": province_name(F.col("canton")),
     }
     if not as_written:
-        return build_dimension(clean, ["canton"], "ubicacion_key", ROW_ORDER, derived)
+        return build_dimension(clean, ["canton"], "ubicacion_key", ROW_ORDER, derived, rows_bound=rows_bound)
     stripped = strip_text(F.col("canton_raw"))
     derived = {
         "canton": stripped,
         "provincia_codigo": province_code(stripped),
         "provincia_nombre": province_name(stripped),
     }
-    return build_dimension(clean, ["canton_raw"], "ubicacion_key", ROW_ORDER, derived, member_keys=[])
+    return build_dimension(
+        clean, ["canton_raw"], "ubicacion_key", ROW_ORDER, derived, member_keys=[], rows_bound=rows_bound
+    )
 
 
-def dim_time(clean: DataFrame) -> Dimension:
+def dim_time(clean: DataFrame, rows_bound: int | None = None) -> Dimension:
     """One row per observed valid registration date, with calendar attributes."""
     dated = clean.where(F.col("fecha_proceso").isNotNull()).withColumnRenamed("fecha_proceso", "fecha")
-    return build_dimension(dated, ["fecha"], "tiempo_key", ROW_ORDER, calendar_columns(F.col("fecha")))
+    cal = calendar_columns(F.col("fecha"))
+    return build_dimension(dated, ["fecha"], "tiempo_key", ROW_ORDER, cal, rows_bound=rows_bound)
 
 
 @dataclass(frozen=True)
@@ -251,10 +254,12 @@ def build_star(raw: DataFrame, as_written: bool = False, carry: tuple[str, ...]
     """
     # Five consumers share one parse of the raw rows.
     prepared = _prepared(raw, as_written).persist()
-    vehicle = dim_vehicle(prepared)
-    technology = dim_technology(prepared)
-    location = dim_location(prepared, as_written)
-    time = dim_time(prepared)
+    # Counting fills the cache and bounds every dimension's size.
+    bound = prepared.count()
+    vehicle = dim_vehicle(prepared, bound)
+    technology = dim_technology(prepared, bound)
+    location = dim_location(prepared, as_written, bound)
+    time = dim_time(prepared, bound)
     fact = resolve_fact(prepared, vehicle, technology, location, time, as_written, carry)
     return Star(vehicle, technology, location, time, fact)
 
@@ -297,7 +302,7 @@ def star_view(star: Star) -> DataFrame:
         (star.dim_time, "tiempo_key"),
     ):
         frame = dim.frame.drop("cilindraje") if key == "tecnologia_key" else dim.frame
-        if dim.rows <= 2_000_000:
+        if dim.rows is not None and dim.rows <= BROADCAST_MAX_ROWS:
             frame = F.broadcast(frame)
         fact = fact.join(frame, key)
     return fact
@@ -313,22 +318,26 @@ def clean_registrations_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_dim_vehicle(spark: SparkSession, source_dir: str) -> DataFrame:
     """The vehicle dimension of the registrations in ``source_dir``."""
-    return dim_vehicle(_prepared(read_registrations(spark, source_dir))).frame
+    raw = read_registrations(spark, source_dir)
+    return dim_vehicle(_prepared(raw), rows_bound=raw.count()).frame
 
 
 def build_dim_technology(spark: SparkSession, source_dir: str) -> DataFrame:
     """The technology dimension of the registrations in ``source_dir``."""
-    return dim_technology(_prepared(read_registrations(spark, source_dir))).frame
+    raw = read_registrations(spark, source_dir)
+    return dim_technology(_prepared(raw), rows_bound=raw.count()).frame
 
 
 def build_dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
     """The location dimension (default mode) of the registrations in ``source_dir``."""
-    return dim_location(_prepared(read_registrations(spark, source_dir))).frame
+    raw = read_registrations(spark, source_dir)
+    return dim_location(_prepared(raw), rows_bound=raw.count()).frame
 
 
 def build_dim_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """The time dimension (default mode) of the registrations in ``source_dir``."""
-    return dim_time(_prepared(read_registrations(spark, source_dir))).frame
+    raw = read_registrations(spark, source_dir)
+    return dim_time(_prepared(raw), rows_bound=raw.count()).frame
 
 
 def build_fact_registrations(spark: SparkSession, source_dir: str) -> DataFrame:
