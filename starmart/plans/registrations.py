@@ -32,6 +32,7 @@ from starmart.functions import (
     strip_text,
 )
 from starmart.operators.dimensions import Dimension, build_dimension
+from starmart.operators.filters import filter_computed
 from starmart.operators.lookup import BROADCAST_MAX_ROWS, drop_unresolved, lookup_key
 from starmart.sources.tables import read_registrations
 
@@ -194,7 +195,7 @@ def dim_location(clean: DataFrame, as_written: bool = False, rows_bound: int | N
 
 def dim_time(clean: DataFrame, rows_bound: int | None = None) -> Dimension:
     """One row per observed valid registration date, with calendar attributes."""
-    dated = clean.where(F.col("fecha_proceso").isNotNull()).withColumnRenamed("fecha_proceso", "fecha")
+    dated = filter_computed(clean, F.col("fecha_proceso").isNotNull()).withColumnRenamed("fecha_proceso", "fecha")
     cal = calendar_columns(F.col("fecha"))
     return build_dimension(dated, ["fecha"], "tiempo_key", ROW_ORDER, cal, rows_bound=rows_bound)
 
@@ -234,7 +235,7 @@ def resolve_fact(
     Nothing is deduplicated or aggregated: repeated rows stay repeated.
     ``carry`` names extra columns of ``prepared`` to keep in front of the fact's.
     """
-    rows = prepared.where(F.col("fecha_proceso").isNotNull())
+    rows = filter_computed(prepared, F.col("fecha_proceso").isNotNull())
     pais = "pais_raw" if as_written else "pais"
     canton = "canton_raw" if as_written else "canton"
     vehicle_on = [(pais if c == "pais" else c, c) for c in VEHICLE_ATTRIBUTES]
@@ -273,7 +274,7 @@ def registrations_view(clean: DataFrame) -> DataFrame:
     cleaned rows with a valid date plus the derived attributes computed here;
     reports use this and skip four joins.
     """
-    rows = clean.where(F.col("fecha_proceso").isNotNull())
+    rows = filter_computed(clean, F.col("fecha_proceso").isNotNull())
     cal = calendar_columns(F.col("fecha_proceso"))
     return rows.select(
         "categoria",
