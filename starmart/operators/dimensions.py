@@ -8,7 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.ranking import SINGLE_TASK_MAX_ROWS, sequence_number
+from starmart.operators import ranking
+from starmart.operators.ranking import sequence_number
+from starmart.sources.workspace import cut_lineage
 
 FIRST_SEEN = "first_seen"
 
@@ -51,14 +53,15 @@ def build_dimension(
 
     ``rows_bound`` is an upper bound on the members, such as the input's row
     count. When it already shows the dimension small enough for the one-task
-    numbering path, the members are not counted; otherwise they are cached and
-    counted to choose the path.
+    numbering path, the members are not counted; otherwise they are written to
+    the checkpoint folder once and counted there, so numbering them does not
+    aggregate the input again.
     """
     members = distinct_first_seen(df, keys, order)
-    if rows_bound is not None and rows_bound <= SINGLE_TASK_MAX_ROWS:
+    if rows_bound is not None and rows_bound <= ranking.SINGLE_TASK_MAX_ROWS:
         rows = rows_bound
     else:
-        members = members.persist()
+        members = cut_lineage(members)
         rows = members.count()
     keyed = sequence_number(members, [FIRST_SEEN, *keys], key_name, rows=rows)
     extra = [expr.alias(name) for name, expr in (derived or {}).items()]

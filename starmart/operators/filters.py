@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def filter_computed(df: DataFrame, condition: Column) -> DataFrame:
-    """Keep the rows of ``df`` meeting ``condition`` on its already computed columns.
+def filter_computed(df: DataFrame, column: str, condition: Column | None = None) -> DataFrame:
+    """Keep the rows of ``df`` whose computed ``column`` meets ``condition`` (default: not null).
 
     The optimizer moves a filter below the projection that computes the
-    columns it tests, substituting their expressions, so a costly expression
-    (date parsing, say) would run once in the filter and again in the
-    projection, and before any redistribution of the rows. Tying the filter to
-    the task's partition id, which cannot be moved, keeps it above the
-    projection: each row is computed once, then tested.
+    column it tests, substituting the column's expression, so a costly
+    expression (date parsing, say) would run once in the filter and again in
+    the projection, and before any redistribution of the rows. Tying the
+    column to the task's partition id, which the optimizer cannot move, keeps
+    the filter above its projection: each row is computed once, then tested.
+    Unused columns are still pruned from the scan.
     """
-    marked = df.withColumn("_sm_task", F.spark_partition_id())
-    return marked.where(condition & (F.col("_sm_task") >= 0)).drop("_sm_task")
+    pinned = df.withColumn(column, F.when(F.spark_partition_id() >= 0, F.col(column)))
+    return pinned.where(F.col(column).isNotNull() if condition is None else condition)

@@ -53,7 +53,7 @@ def sequence_number(
     name: str,
     *,
     rows: int | None = None,
-    single_task_max_rows: int = SINGLE_TASK_MAX_ROWS,
+    single_task_max_rows: int | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
     """Add ``name`` numbering the rows 1..N without gaps in ``order``.
@@ -64,7 +64,8 @@ def sequence_number(
     """
     if rows is None:
         rows = df.count()
-    if rows <= single_task_max_rows:
+    limit = SINGLE_TASK_MAX_ROWS if single_task_max_rows is None else single_task_max_rows
+    if rows <= limit:
         return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
     ranged = _ranged(df, order, partitions)
     sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_sm_rows"))

@@ -195,7 +195,7 @@ def dim_location(clean: DataFrame, as_written: bool = False, rows_bound: int | N
 
 def dim_time(clean: DataFrame, rows_bound: int | None = None) -> Dimension:
     """One row per observed valid registration date, with calendar attributes."""
-    dated = filter_computed(clean, F.col("fecha_proceso").isNotNull()).withColumnRenamed("fecha_proceso", "fecha")
+    dated = filter_computed(clean, "fecha_proceso").withColumnRenamed("fecha_proceso", "fecha")
     cal = calendar_columns(F.col("fecha"))
     return build_dimension(dated, ["fecha"], "tiempo_key", ROW_ORDER, cal, rows_bound=rows_bound)
 
@@ -235,7 +235,7 @@ def resolve_fact(
     Nothing is deduplicated or aggregated: repeated rows stay repeated.
     ``carry`` names extra columns of ``prepared`` to keep in front of the fact's.
     """
-    rows = filter_computed(prepared, F.col("fecha_proceso").isNotNull())
+    rows = filter_computed(prepared, "fecha_proceso")
     pais = "pais_raw" if as_written else "pais"
     canton = "canton_raw" if as_written else "canton"
     vehicle_on = [(pais if c == "pais" else c, c) for c in VEHICLE_ATTRIBUTES]
@@ -251,12 +251,15 @@ def build_star(raw: DataFrame, as_written: bool = False, carry: tuple[str, ...]
     """Build the four dimensions, then the fact, from one raw registrations frame.
 
     Each dimension is a pruned scan plus a map-side-combined aggregation; the
-    fact is the scan joined to the dimensions, broadcast when their size allows.
+    fact is the scan joined to the dimensions, broadcast when their size
+    allows. :func:`~starmart.plans.warehouse.refresh_star`, which stores the
+    tables eagerly, parses the input once into a cache it releases afterwards.
     """
-    # Five consumers share one parse of the raw rows.
-    prepared = _prepared(raw, as_written).persist()
-    # Counting fills the cache and bounds every dimension's size.
-    bound = prepared.count()
+    # The result is lazy, so nothing is cached here (a cache could not be
+    # released); each consumer scans only the columns it needs. The input's
+    # row count, which needs no column, bounds every dimension's size.
+    prepared = _prepared(raw, as_written)
+    bound = raw.count()
     vehicle = dim_vehicle(prepared, bound)
     technology = dim_technology(prepared, bound)
     location = dim_location(prepared, as_written, bound)
@@ -274,7 +277,7 @@ def registrations_view(clean: DataFrame) -> DataFrame:
     cleaned rows with a valid date plus the derived attributes computed here;
     reports use this and skip four joins.
     """
-    rows = filter_computed(clean, F.col("fecha_proceso").isNotNull())
+    rows = filter_computed(clean, "fecha_proceso")
     cal = calendar_columns(F.col("fecha_proceso"))
     return rows.select(
         "categoria",
