@@ -174,9 +174,24 @@ def split_by_specs(raw: DataFrame, field_specs: DataFrame) -> tuple[DataFrame, D
 # Duplicates and vehicle codes --------------------------------------------------------------
 
 
+def row_fingerprint(columns: list[str]) -> Column:
+    """A 64-bit hash of whole rows in which a null in one column never equals a value in another.
+
+    ``xxhash64`` skips nulls, so (a, NULL) and (NULL, a) would hash alike; the
+    null flags of every column are hashed too.
+    """
+    return F.xxhash64(*[F.col(c) for c in columns], *[F.col(c).isNull() for c in columns])
+
+
 def exact_duplicate_rows(raw: DataFrame) -> DataFrame:
-    """Raw rows occurring more than once (all columns equal), with their number of copies."""
-    counts = raw.groupBy(*raw.columns).agg(_count_rows().alias("copies"))
+    """Raw rows occurring more than once (all columns equal), with their number of copies.
+
+    Copies share their delivery file and line, so rows are grouped on those
+    and a fingerprint of the whole row: only three small columns are
+    shuffled, never the rows themselves.
+    """
+    keyed = raw.select("lote", "linea", row_fingerprint(raw.columns).alias("_fingerprint"))
+    counts = keyed.groupBy("lote", "linea", "_fingerprint").agg(_count_rows().alias("copies"))
     return counts.where(F.col("copies") > 1).select("lote", "linea", "copies")
 
 
