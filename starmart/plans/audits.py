@@ -332,8 +332,9 @@ def fuel_type_imputation(clean: DataFrame) -> DataFrame:
 def appraisal_outliers(clean: DataFrame, min_rows: int = 5, threshold: float = 5.0) -> DataFrame:
     """Rows whose appraisal lies more than ``threshold`` MADs from their model group's median."""
     groups = ["marca", "modelo", "anio_modelo"]
-    rows = clean.where(F.col("avaluo").isNotNull()).select(*groups, "lote", "linea", "avaluo").dropDuplicates(
-        ["lote", "linea"]
+    # Materialised once: the statistics and the final comparison both read these rows.
+    rows = cut_lineage(
+        clean.where(F.col("avaluo").isNotNull()).select(*groups, "lote", "linea", "avaluo").dropDuplicates(["lote", "linea"])
     )
     stats = median_absolute_deviation(rows, groups, "avaluo").where((F.col("n") >= min_rows) & (F.col("mad") > 0))
     s = stats.select(*[F.col(g).alias(f"_{g}") for g in groups], "group_median", "mad")
