@@ -467,7 +467,7 @@ def appraisal_outliers_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return appraisal_outliers(clean_registrations(read_registrations(spark, source_dir)))
 
 
-def reference_parity_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def original_job_parity_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """How the original job's defects change the fact."""
     return parity_metrics(read_registrations(spark, source_dir))
 

@@ -200,7 +200,7 @@ def _parity(expr: str) -> str:
     return f"(WITH {_PARITY_ROWS} SELECT {expr} FROM r LEFT JOIN m ON r.c IS NOT DISTINCT FROM m.c)"
 
 
-REFERENCE_PARITY_REPORT_SQL = f"""
+ORIGINAL_JOB_PARITY_REPORT_SQL = f"""
 SELECT 'rows_default' AS metric, ({star_sql('SELECT count(*) FROM fact')}) AS row_count
 UNION ALL SELECT 'rows_as_written', ({star_sql('SELECT count(*) FROM fact', as_written=True)})
 UNION ALL SELECT 'lost_country', {_parity("count(*) FILTER (WHERE dd IS NOT NULL AND pais_raw IS DISTINCT FROM pais)")}

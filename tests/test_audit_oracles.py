@@ -26,7 +26,7 @@ CASES = [
     (A.purchase_to_registration_lag_job, S.PURCHASE_TO_REGISTRATION_LAG_SQL),
     (A.fuel_type_imputation_job, S.FUEL_TYPE_IMPUTATION_SQL),
     (A.appraisal_outliers_job, S.APPRAISAL_OUTLIERS_SQL),
-    (A.reference_parity_report, S.REFERENCE_PARITY_REPORT_SQL),
+    (A.original_job_parity_report, S.ORIGINAL_JOB_PARITY_REPORT_SQL),
     (A.brand_variant_clusters_job, S.BRAND_VARIANT_CLUSTERS_SQL),
 ]
 
