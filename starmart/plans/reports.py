@@ -278,6 +278,26 @@ def by_brand_segment(view: DataFrame, brand_catalog: DataFrame) -> DataFrame:
     )
 
 
+def by_catalog_province(view: DataFrame, canton_catalog: DataFrame) -> DataFrame:
+    """Registrations by the province the canton list files each canton under, beside the code's province.
+
+    ``catalog_province`` is the list's province for the canton code, or ``SIN
+    CATALOGO`` when the code (or a null canton) is not listed; ``agrees``
+    compares it with the province implied by the code's first two digits,
+    ignoring case and accents, and is null when either side is unknown.
+    """
+    catalog = canton_catalog.select(F.col("codigo").alias("_code"), F.col("provincia").alias("_province"))
+    joined = view.join(bounded_broadcast(catalog), F.col("canton") == F.col("_code"), "left")
+    listed = F.col("_code").isNotNull()
+    catalog_province = F.when(listed, F.col("_province")).otherwise(F.lit("SIN CATALOGO"))
+    out = joined.groupBy(F.col("provincia_nombre").alias("prefix_province"), catalog_province.alias("catalog_province")).agg(
+        F.count_distinct("canton").alias("cantons"), _count_rows().alias("registrations"), F.max(listed.cast("int")).alias("_listed")
+    )
+    known = (F.col("_listed") == 1) & (F.col("prefix_province") != UNKNOWN_PROVINCE) & F.col("catalog_province").isNotNull()
+    agrees = F.when(known, fold_text(F.col("catalog_province")) == fold_text(F.col("prefix_province")))
+    return out.select("prefix_province", "catalog_province", agrees.alias("agrees"), "cantons", "registrations")
+
+
 # Aggregations over all raw rows ------------------------------------------------------------
 
 
@@ -460,6 +480,11 @@ def enrich_with_brand_catalog(spark: SparkSession, source_dir: str) -> DataFrame
     return by_brand_segment(fact_view(spark, source_dir), read_source(spark, source_dir, "brand_catalog"))
 
 
+def registrations_by_catalog_province(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Registrations by the canton list's province against the canton code's province."""
+    return by_catalog_province(fact_view(spark, source_dir), read_source(spark, source_dir, "canton_catalog"))
+
+
 def approx_distinct_models_by_brand_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct models per brand over all rows."""
     return approx_distinct_models_by_brand(clean_registrations(read_registrations(spark, source_dir)))

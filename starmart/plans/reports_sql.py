@@ -193,3 +193,14 @@ SELECT provincia_nombre, count(*) FILTER (WHERE persona = 'NATURAL') AS natural,
          (count(*) FILTER (WHERE persona = 'JURIDICA'))::DOUBLE
          / count(*) FILTER (WHERE persona IN ('NATURAL', 'JURIDICA')) END AS juridica_share
 FROM p GROUP BY provincia_nombre"""
+
+REGISTRATIONS_BY_CATALOG_PROVINCE_SQL = view_sql(
+    f""", joined AS (SELECT v.provincia_nombre AS prefix_province, v.canton, k.codigo IS NOT NULL AS listed,
+                  CASE WHEN k.codigo IS NOT NULL THEN k.provincia ELSE 'SIN CATALOGO' END AS catalog_province
+           FROM view v LEFT JOIN canton_catalog k ON v.canton = k.codigo)
+SELECT prefix_province, catalog_province,
+       CASE WHEN bool_or(listed) AND prefix_province <> 'NO IDENTIFICADA' AND catalog_province IS NOT NULL
+            THEN {fold('catalog_province')} = {fold('prefix_province')} END AS agrees,
+       count(DISTINCT canton) AS cantons, count(*) AS registrations
+FROM joined GROUP BY prefix_province, catalog_province"""
+)

@@ -37,6 +37,7 @@ CASES = [
     (P.heavy_hitter_models_job, S.HEAVY_HITTER_MODELS_SQL),
     (P.import_share_by_country_job, S.IMPORT_SHARE_BY_COUNTRY_SQL),
     (P.owner_type_mix_by_province_job, S.OWNER_TYPE_MIX_BY_PROVINCE_SQL),
+    (P.registrations_by_catalog_province, S.REGISTRATIONS_BY_CATALOG_PROVINCE_SQL),
 ]
 
 
