@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A dimension of at most this many rows is broadcast to every task, so the
-# fact side is never shuffled for the lookup. Larger ones are left to the
-# planner (sort-merge join, with adaptive execution splitting skewed keys and
-# switching to a broadcast if the runtime size turns out small).
-BROADCAST_MAX_ROWS = 2_000_000
+# fact side is never shuffled for the lookup: at up to two hundred bytes per member
+# that is at most about a hundred megabytes per executor. Larger ones are left to
+# the planner (sort-merge join, with adaptive execution splitting skewed keys
+# and switching to a broadcast if the runtime size turns out small).
+BROADCAST_MAX_ROWS = 500_000
 
 
 def lookup_key(
