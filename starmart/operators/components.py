@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from starmart.sources.workspace import cut_lineage
 
-MAX_ROUNDS = 64
-
 
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     """Component label of every vertex: the smallest vertex id in its component.
@@ -30,7 +28,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None) ->
     if vertices is not None:
         ids = ids.union(vertices.select("id"))
     labels = cut_lineage(ids.distinct().select("id", F.col("id").alias("label")))
-    for _ in range(MAX_ROUNDS):
+    while True:
         offered = both.join(labels, both.src == labels.id).select(F.col("dst").alias("id"), "label")
         best = offered.union(labels).groupBy("id").agg(F.min("label").alias("label"))
         hop = best.select(F.col("id").alias("_to"), F.col("label").alias("_hop"))
@@ -44,7 +42,6 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None) ->
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not settle in {MAX_ROUNDS} rounds")
 
 
 def one_edit_links(nodes: DataFrame, value: str) -> DataFrame:
