@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,9 +27,9 @@ from pyspark.sql import functions as F
 from starmart.llm.words import mix
 from starmart.sources.workspace import cut_lineage, run_folder
 
-LENGTH = 2048
+LENGTH = 4096
 STRIDE = 2 * LENGTH + 1
-PER_SHARD = 4096
+PER_SHARD = 2048
 KEY = 20240601
 ROUNDS = 6
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -62,7 +63,7 @@ def _sequences(ranks: bytes):
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(ranks)
-        pack = zstandard.ZstdCompressor(level=6).compress
+        pack = zstandard.ZstdCompressor(level=3).compress
         end = np.array([encoding.n_vocab], np.uint16)
         held: list[np.ndarray] = []
         owners: list[int | None] = []
@@ -76,8 +77,8 @@ def _sequences(ranks: bytes):
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = encoding.encode_ordinary(text.as_py() or "")
-                held += [np.array(ids, np.uint16), end]
+                ids = array("H", encoding.encode_ordinary(text.as_py() or ""))
+                held += [np.frombuffer(ids, np.uint16), end]
                 owners.append(doc_id)
                 size += len(ids) + 1
                 if size >= LENGTH:
