@@ -49,6 +49,8 @@ YEAR_FIRST_RULES = [(ISO_DASH, "D$1-$2-$3"), (ISO_SLASH, "D$1-$2-$3")]
 
 def _rewrite(c: Column, rules: list[tuple[str, str]]) -> Column:
     s = strip_text(c)
+    # Raw text that happens to carry the tag itself is no date.
+    s = F.when(F.ascii(s).between(ord("0"), ord("9")), s)
     for pattern, replacement in rules:
         s = F.regexp_replace(s, pattern, replacement)
     return F.try_to_date(s, CANONICAL_FORMAT)
@@ -88,8 +90,9 @@ def parse_date(c: Column, order: str = DAY_FIRST, century_pivot: int | None = No
 
 def is_exact_short_date(c: Column) -> Column:
     """True when the text is exactly ``DD/MM/YY`` (zero-padded) and names a real day."""
-    rewritten = F.regexp_replace(c, r"^([0-9]{2})/([0-9]{2})/([0-9]{2})$", "D20$3-$2-$1")
-    return F.coalesce(F.try_to_date(rewritten, CANONICAL_FORMAT).isNotNull(), F.lit(False))
+    layout = r"^([0-9]{2})/([0-9]{2})/([0-9]{2})\z"
+    real = F.try_to_date(F.regexp_replace(c, layout, "D20$3-$2-$1"), CANONICAL_FORMAT).isNotNull()
+    return F.coalesce(c.rlike(layout) & real, F.lit(False))
 
 
 def quarter_label(d: Column) -> Column:

@@ -340,8 +340,11 @@ def appraisal_outliers(clean: DataFrame, min_rows: int = 5, threshold: float = 5
     s = stats.select(*[F.col(g).alias(f"_{g}") for g in groups], "group_median", "mad")
     cond = [F.col(g).eqNullSafe(F.col(f"_{g}")) for g in groups]
     joined = rows.join(s, cond)
-    flagged = joined.where(F.abs(F.col("avaluo").cast("double") - F.col("group_median")) > threshold * F.col("mad"))
-    return flagged.select("lote", "linea", *groups, "avaluo", "group_median", "mad")
+    # Compared as decimals: a deviation of exactly the threshold is not beyond it.
+    limit = F.lit(str(threshold)).cast("decimal(6,2)") * F.col("mad")
+    flagged = joined.where(F.abs(F.col("avaluo") - F.col("group_median")) > limit)
+    doubles = [F.col(c).cast("double").alias(c) for c in ("group_median", "mad")]
+    return flagged.select("lote", "linea", *groups, "avaluo", *doubles)
 
 
 def parity_metrics(raw: DataFrame) -> DataFrame:

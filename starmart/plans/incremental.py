@@ -3,9 +3,8 @@
 * The vehicle dimension is extended, never renumbered: members already stored
   keep their keys and new members get the next keys in order of first
   appearance. A log of merged files makes a repeated merge a no-op.
-* The fact is stored partitioned by delivery file; loading a file replaces
-  exactly that file's partition (dynamic partition overwrite), so reloading a
-  file never duplicates its rows.
+* Every load of the fact is stored apart, and a log names its delivery files. A
+  file's rows are those of its newest load, so reloading a file replaces them.
 """
 
 from __future__ import annotations
@@ -16,13 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.dimensions import FIRST_SEEN, distinct_first_seen
+from starmart.operators.lookup import bounded_broadcast
 from starmart.operators.ranking import sequence_number
 from starmart.plans.registrations import FACT_COLUMNS, ROW_ORDER, VEHICLE_ATTRIBUTES, _prepared, build_star
-from starmart.sources.storage import APPEND, path_exists, write_table
+from starmart.sources.storage import APPEND, REPLACE, read_stored, write_table
 from starmart.sources.tables import read_registrations
-from starmart.sources.workspace import run_folder
+from starmart.sources.workspace import cut_lineage, run_folder
 
 VEHICLE_COLUMNS = ("vehiculo_key", *VEHICLE_ATTRIBUTES)
+VEHICLE_SCHEMA = "vehiculo_key long, " + ", ".join(f"{c} string" for c in VEHICLE_ATTRIBUTES)
+LOAD_LOG = "lote string, load long"
 
 
 def new_members(
@@ -44,43 +46,38 @@ def new_members(
     return numbered.select((F.col("_sm_seq") + F.lit(offset)).cast("long").alias(key), *attributes)
 
 
-def merge_vehicle_increment(spark: SparkSession, dim_path: str, log_path: str, increment_id: str, raw: DataFrame) -> int:
-    """Merge one increment of raw rows into the stored vehicle dimension; return new members.
+def merge_vehicle_files(raw: DataFrame, dim_path: str, log_path: str) -> int:
+    """Merge the delivery files of ``raw`` that are not in the merge log yet; return the number of new members.
 
-    An increment already in the merge log changes nothing. If a run stops
-    between storing members and logging, the rerun finds the members stored
-    and adds none again.
+    All of them are merged in one pass. Members are numbered in order of arrival,
+    file and line, so the keys are those of merging one file at a time. If a run stops
+    between storing members and logging, the rerun finds the members stored and adds none again.
     """
-    if path_exists(spark, log_path) and spark.read.parquet(log_path).where(F.col("increment") == increment_id).count():
-        return 0
-    stored = spark.read.parquet(dim_path) if path_exists(spark, dim_path) else None
-    added = new_members(stored, _prepared(raw), VEHICLE_ATTRIBUTES, "vehiculo_key")
+    spark = raw.sparkSession
+    merged = read_stored(spark, log_path, "lote string")
+    waiting = cut_lineage(raw.select("lote").distinct().join(merged, "lote", "left_anti"))
+    rows = raw.join(bounded_broadcast(waiting), "lote", "left_semi")
+    stored = read_stored(spark, dim_path, VEHICLE_SCHEMA)
+    added = new_members(stored, _prepared(rows), VEHICLE_ATTRIBUTES, "vehiculo_key")
     count = write_table(added.select(*VEHICLE_COLUMNS), dim_path, APPEND)
-    log = spark.createDataFrame([(increment_id, count)], "increment string, new_members long")
-    write_table(log, log_path, APPEND)
+    write_table(waiting, log_path, APPEND)
     return count
 
 
-def delivery_increments(raw: DataFrame) -> DataFrame:
-    """Each delivery file with its increment (arrival month), in arrival order."""
-    per_file = raw.groupBy("lote").agg(F.min("recibido_en").alias("recibido_en"))
-    return per_file.select("lote", "recibido_en", F.date_format("recibido_en", "yyyy-MM").alias("increment"))
-
-
 def upsert_vehicle_dimension_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the delivery files, a month of arrivals at a time and in arrival order, into a stored vehicle dimension.
+    """Merge the delivery files into a stored vehicle dimension, the first half year first, then the rest.
 
-    The last month is merged twice to show that a repeated merge adds nothing.
-    The result equals the vehicle dimension built from all rows at once.
+    The last merge is repeated to show that it adds nothing. The result equals
+    the vehicle dimension built from all rows at once.
     """
     raw = read_registrations(spark, source_dir)
-    files = delivery_increments(raw)
-    months = [r[0] for r in files.select("increment").distinct().orderBy("increment").collect()]
     folder = run_folder(spark, "vehicle_dimension")
     dim_path, log_path = f"{folder}/dim_vehicle", f"{folder}/_merged"
-    for month in [*months, *months[-1:]]:
-        lotes = files.where(F.col("increment") == month).select("lote")
-        merge_vehicle_increment(spark, dim_path, log_path, month, raw.join(F.broadcast(lotes), "lote"))
+    # A file is merged whole: its first arrival decides.
+    arrivals = raw.groupBy("lote").agg(F.min("recibido_en").alias("_first"))
+    early = arrivals.where(F.col("_first") < F.lit("2024-07-01").cast("timestamp"))
+    for rows in (raw.join(bounded_broadcast(early.select("lote")), "lote", "left_semi"), raw, raw):
+        merge_vehicle_files(rows, dim_path, log_path)
     return spark.read.parquet(dim_path)
 
 
@@ -89,22 +86,30 @@ def fact_with_lines(raw: DataFrame) -> DataFrame:
     return build_star(raw, carry=("lote", "linea")).fact
 
 
-def load_files(fact: DataFrame, path: str, log_path: str, lotes: DataFrame, load_id: str) -> None:
-    """Load the fact rows of the files in ``lotes``, replacing whatever those files had stored."""
-    rows = fact.join(F.broadcast(lotes.select("lote").distinct()), "lote")
-    (
-        rows.select(*[c for c in fact.columns if c != "lote"], "lote")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("lote")
-        .parquet(path)
-    )
-    log = lotes.select("lote", F.lit(load_id).alias("load_id"), F.current_timestamp().alias("loaded_at"))
-    write_table(log, log_path, APPEND)
+def load_files(fact: DataFrame, path: str, log_path: str, lotes: DataFrame) -> None:
+    """Load the fact rows of the files in ``lotes``, replacing whatever those files had stored.
+
+    Every load writes a folder of its own and then logs its files. Readers take each file's
+    rows from its newest logged load, so a file that comes back empty leaves nothing behind,
+    and a load that stops changes nothing: the next one overwrites its folder.
+    """
+    spark = fact.sparkSession
+    files = cut_lineage(lotes.select("lote").distinct())
+    number = (read_stored(spark, log_path, LOAD_LOG).agg(F.max("load")).first()[0] or 0) + 1
+    rows = fact.join(bounded_broadcast(files), "lote", "left_semi")
+    write_table(rows.hint("rebalance", "lote"), f"{path}/load={number}", REPLACE)
+    write_table(files.select("lote", F.lit(number).cast("long").alias("load")), log_path, APPEND)
+
+
+def loaded_fact(spark: SparkSession, path: str, log_path: str) -> DataFrame:
+    """The stored fact: of every delivery file, the rows of its newest load."""
+    newest = spark.read.schema(LOAD_LOG).parquet(log_path).groupBy("lote").agg(F.max("load").alias("load"))
+    stored = spark.read.parquet(path).withColumn("load", F.col("load").cast("long"))
+    return stored.join(bounded_broadcast(newest), ["lote", "load"], "left_semi").drop("load")
 
 
 def merge_fact_by_batch(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the fact file by file into a partitioned table; reloading files replaces their rows.
+    """Load the fact by delivery files; reloading files replaces their rows.
 
     Every file is loaded once, then about a seventh of them (chosen by a hash of the name) again.
     """
@@ -113,8 +118,7 @@ def merge_fact_by_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = run_folder(spark, "fact_by_file")
     path, log_path = f"{folder}/fact", f"{folder}/_loaded"
     files = raw.select("lote").distinct()
-    load_files(fact, path, log_path, files, "first")
+    load_files(fact, path, log_path, files)
     again = files.where(F.abs(F.hash("lote")) % 7 == 0)
-    load_files(fact, path, log_path, again, "reload")
-    stored = spark.read.parquet(path)
-    return stored.select("lote", "linea", *FACT_COLUMNS)
+    load_files(fact, path, log_path, again)
+    return loaded_fact(spark, path, log_path).select("lote", "linea", *FACT_COLUMNS)

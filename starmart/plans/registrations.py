@@ -35,6 +35,7 @@ from starmart.operators.dimensions import Dimension, build_dimension
 from starmart.operators.filters import filter_computed
 from starmart.operators.lookup import BROADCAST_MAX_ROWS, drop_unresolved, lookup_key
 from starmart.sources.tables import read_registrations
+from starmart.sources.workspace import cut_lineage
 
 # Rows are ordered by arrival: when the delivery file landed, the file, the line.
 ROW_ORDER = ("recibido_en", "lote", "linea")
@@ -106,6 +107,18 @@ STAR_TABLES = ("dim_vehicle", "dim_technology", "dim_location", "dim_time", "fac
 
 APPRAISAL_TYPE = "decimal(18,2)"
 
+# Cleaned columns the dimensions and the fact are built from.
+STAR_INPUT_COLUMNS = (
+    "categoria",
+    *VEHICLE_ATTRIBUTES,
+    "avaluo",
+    "fecha_proceso",
+    "cilindraje",
+    "tipo_combustible",
+    "canton",
+    *ROW_ORDER,
+)
+
 
 def province_code(canton: Column) -> Column:
     """Province code of a canton code: its first two characters."""
@@ -250,16 +263,14 @@ def resolve_fact(
 def build_star(raw: DataFrame, as_written: bool = False, carry: tuple[str, ...] = ()) -> Star:
     """Build the four dimensions, then the fact, from one raw registrations frame.
 
-    Each dimension is a pruned scan plus a map-side-combined aggregation; the
-    fact is the scan joined to the dimensions, broadcast when their size
-    allows. :func:`~starmart.plans.warehouse.refresh_star`, which stores the
-    tables eagerly, parses the input once into a cache it releases afterwards.
+    The input is read and parsed once, into the checkpoint folder. Each dimension is
+    a map-side-combined aggregation of that; the fact is the same rows joined to the
+    dimensions, broadcast when their size allows.
     """
-    # The result is lazy, so nothing is cached here (a cache could not be
-    # released); each consumer scans only the columns it needs. The input's
-    # row count, which needs no column, bounds every dimension's size.
-    prepared = _prepared(raw, as_written)
-    bound = raw.count()
+    needed = [*STAR_INPUT_COLUMNS, *(("pais_raw", "canton_raw") if as_written else ())]
+    prepared = cut_lineage(_prepared(raw, as_written).select(*needed))
+    # The row count bounds every dimension's size.
+    bound = prepared.count()
     vehicle = dim_vehicle(prepared, bound)
     technology = dim_technology(prepared, bound)
     location = dim_location(prepared, as_written, bound)

@@ -16,7 +16,6 @@ from starmart.functions import fold_text, normalize_text, null_if_missing, strip
 from starmart.operators.lookup import bounded_broadcast
 from starmart.operators.quantiles import group_median
 from starmart.plans.registrations import (
-    PROVINCES,
     UNKNOWN_PROVINCE,
     clean_registrations,
     province_name,
@@ -327,13 +326,18 @@ def heavy_hitter_models(clean: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 
 def stratified_sample_by_province(raw: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """A ``fraction`` Bernoulli sample drawn within each province; the seed fixes the draw."""
+    """A ``fraction`` of each province's rows, drawn by a hash of the delivered line and the seed.
+
+    The same seed gives the same rows however the data is partitioned. Copies of one
+    delivered line are drawn together.
+    """
     rows = raw.select(
         "lote", "linea", "codigo_vehiculo",
         province_name(strip_text(null_if_missing(F.col("canton")))).alias("provincia_nombre"),
     )
-    strata = {name: fraction for name in (*PROVINCES.values(), UNKNOWN_PROVINCE)}
-    return rows.sampleBy("provincia_nombre", strata, seed)
+    draws = 1 << 30
+    draw = F.pmod(F.xxhash64(F.lit(seed), "provincia_nombre", "lote", "linea"), F.lit(draws))
+    return rows.where(draw < int(fraction * draws))
 
 
 def import_share_by_country(raw: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 REPLACE = "replace"
 APPEND = "append"
@@ -36,11 +37,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def read_stored(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The Parquet table at ``path``; empty when nothing was committed there yet.
+
+    A first write that stopped leaves a folder without data files, which the declared
+    schema reads as an empty table.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def has_rows(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet table exists at ``path`` and holds at least one row."""
-    if not path_exists(spark, path):
-        return False
-    return not spark.read.parquet(path).isEmpty()
+    return not read_stored(spark, path, "_any string").isEmpty()
 
 
 def write_table(df: DataFrame, path: str, mode: str = REPLACE, partition_by: tuple[str, ...] = ()) -> int:

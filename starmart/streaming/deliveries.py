@@ -21,9 +21,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starmart.functions import normalize_text, null_if_missing, parse_date, strip_text
 from starmart.operators.dimensions import Dimension
+from starmart.operators.lookup import bounded_broadcast
 from starmart.plans.audits import catalog_brands
 from starmart.plans.incremental import new_members
 from starmart.plans.registrations import (
@@ -36,7 +38,7 @@ from starmart.plans.registrations import (
     province_name,
     resolve_fact,
 )
-from starmart.sources.storage import path_exists
+from starmart.sources.storage import read_stored
 from starmart.sources.tables import REGISTRATION_SCHEMA
 
 DEFAULT_MAX_FILES = 64
@@ -117,32 +119,20 @@ def daily_counts_by_province(
 # Per-file outputs ------------------------------------------------------------------------
 
 
-def _by_file(batch: DataFrame, path: str) -> None:
-    """Replace the stored partitions of the delivery files present in ``batch``."""
-    (
-        batch.withColumn("_file", F.col("lote"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_file")
-        .parquet(path)
-    )
-
-
 def dedup_deliveries(spark: SparkSession, folder: str, checkpoint: str, out: str, max_files: int = DEFAULT_MAX_FILES) -> DataFrame:
     """Raw rows with repeated delivered lines dropped, all columns unchanged.
 
     The output, partitioned by delivery file, is the memory of delivered
     lines: each batch appends only the lines of its files that are not stored
-    yet (reading just those files' partitions). Replaying a batch finds all of
-    its lines stored and appends nothing.
+    yet. It names its files, at most ``max_files``, in the filter, so only their
+    partitions are read. Replaying a batch finds all of its lines stored and appends nothing.
     """
+    schema = StructType([*REGISTRATION_SCHEMA.fields, StructField("_file", StringType())])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["lote", "linea"])
-        if path_exists(spark, out):
-            files = F.broadcast(fresh.select(F.col("lote").alias("_file")).distinct())
-            stored = spark.read.parquet(out).join(files, "_file").select("lote", "linea")
-            fresh = fresh.join(stored, ["lote", "linea"], "left_anti")
+        names = [r.lote for r in batch.select("lote").distinct().collect()]
+        stored = read_stored(spark, out, schema).where(F.col("_file").isin(names)).select("lote", "linea")
+        fresh = batch.dropDuplicates(["lote", "linea"]).join(stored, ["lote", "linea"], "left_anti")
         fresh.withColumn("_file", F.col("lote")).write.mode("append").partitionBy("_file").parquet(out)
 
     run_until_caught_up(
@@ -156,26 +146,32 @@ def unknown_brand_alerts(
 ) -> DataFrame:
     """Per delivery file, once it has arrived: rows, rows with unlisted brands, distinct unlisted brands.
 
-    A delivery file is read whole within one micro-batch, so each batch
-    reports complete files and rewrites exactly their partitions.
+    Each batch stores its counts by delivery file and unlisted brand, and a replayed
+    batch overwrites its own. They are added up on reading, so a delivery whose
+    part files fall into several batches is reported whole.
     """
-    known = F.broadcast(catalog_brands(brand_catalog).withColumn("_listed", F.lit(True)))
+    known = bounded_broadcast(catalog_brands(brand_catalog).withColumn("_listed", F.lit(True)))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("lote", normalize_text(null_if_missing(F.col("marca"))).alias("marca"))
         flagged = rows.join(known, "marca", "left")
         unknown = F.col("marca").isNotNull() & F.col("_listed").isNull()
-        report = flagged.groupBy("lote").agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count(F.when(unknown, 1)).alias("unknown_rows"),
-            F.count_distinct(F.when(unknown, F.col("marca"))).alias("unknown_brands"),
-        )
-        _by_file(report, out)
+        counts = flagged.groupBy("lote", F.when(unknown, F.col("marca")).alias("brand")).agg(F.count("*").alias("n"))
+        counts.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
     run_until_caught_up(
         delivery_stream(spark, folder, max_files).writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     )
-    return spark.read.parquet(out).drop("_file")
+    return (
+        spark.read.schema("lote string, brand string, n long, batch long")
+        .parquet(out)
+        .groupBy("lote")
+        .agg(
+            F.sum("n").alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("brand").isNotNull(), F.col("n"))), F.lit(0)).alias("unknown_rows"),
+            F.count_distinct("brand").alias("unknown_brands"),
+        )
+    )
 
 
 # Star loading -----------------------------------------------------------------------------
@@ -224,8 +220,8 @@ def load_star_stream(spark: SparkSession, folder: str, warehouse: str, checkpoin
             stored = {}
             for name, (key, attrs) in DIMENSIONS.items():
                 path = f"{warehouse}/{name}"
-                current = spark.read.parquet(path) if path_exists(spark, path) else None
-                added = _derived(name, new_members(current, sources[name], attrs, key))
+                schema = sources[name].select(F.lit(0).cast("long").alias(key), *attrs).schema
+                added = _derived(name, new_members(read_stored(spark, path, schema), sources[name], attrs, key))
                 added.write.mode("append").parquet(path)
                 stored[name] = Dimension(spark.read.parquet(path), None)
             fact = resolve_fact(prepared, *stored.values())
