@@ -40,8 +40,12 @@ def _library(name: str, content: bytes) -> tuple[Encode, Callable[[list[str]], l
         model = sentencepiece.SentencePieceProcessor(model_proto=content)
 
         def pieces(text: str) -> tuple[np.ndarray, np.ndarray]:
-            found = model.encode(text, out_type="immutable_proto").pieces
-            return np.array([p.id for p in found], np.int64), np.array([p.begin for p in found], np.int64)
+            found = model.encode(text, return_type="proto").pieces
+            # Pieces begin at bytes; the number of characters up to each byte turns that into characters.
+            raw = np.frombuffer(text.encode(), np.uint8)
+            characters = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])
+            begins = np.array([p.begin for p in found], np.int64)
+            return np.array([p.id for p in found], np.int64), characters[begins]
 
         return pieces, lambda texts: [len(x) for x in model.encode(texts, num_threads=1)]
 
