@@ -6,13 +6,13 @@ tokens on either side are the same. What a chunk's artificial edge changed thus
 counts. When an overlap holds no such place it is doubled, in the end to the whole text.
 
 Shorter texts are encoded as they are. For tokenizers whose tokens never reach across
-white space, a batch encodes each distinct run of characters between spaces once.
+white space, each distinct run of characters between spaces is encoded once for many texts.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 CHUNK = 32_768
 OVERLAP = 512
+# Characters whose words are held in memory at once.
+RUN = 8_000_000
 # Tokens that must agree on each side of a splice.
 AGREE = 4
 LIMIT = 2048
@@ -98,6 +100,28 @@ def count_huge(text: str, encode: Encode, chunk: int = CHUNK, overlap: int = OVE
     return counted + len(ids)
 
 
+def _runs(texts: list[str]) -> Iterator[list[int]]:
+    """Positions of the texts up to a chunk long, in runs of about RUN characters."""
+    run, size = [], 0
+    for i, text in enumerate(texts):
+        if len(text) <= CHUNK:
+            run.append(i)
+            size += len(text)
+            if size >= RUN:
+                yield run
+                run, size = [], 0
+    if run:
+        yield run
+
+
+def _count_by_words(texts: list[str], count: Callable[[list[str]], list[int]]) -> list[int]:
+    """Tokens of each text, encoding every distinct run of characters between spaces once."""
+    words = [text.replace("\n", " ").split(" ") for text in texts]
+    distinct = list(set(chain.from_iterable(words)))
+    known = dict(zip(distinct, count(distinct), strict=True))
+    return [sum(map(known.__getitem__, w)) for w in words]
+
+
 def count_tokens(text: str | Column, tokenizer: str, *, white_space_splits: bool = False) -> Column:
     """Tokens of each text as the tokenizer's library gives them, without added special tokens.
 
@@ -113,14 +137,9 @@ def count_tokens(text: str | Column, tokenizer: str, *, white_space_splits: bool
         encode, count = _library(os.path.basename(tokenizer), content)
         rows = [x or "" for x in texts.to_pylist()]
         counts = np.zeros(len(rows), np.int64)
-        short = [i for i, x in enumerate(rows) if len(x) <= CHUNK]
-        if white_space_splits:
-            words = [rows[i].replace("\n", " ").split(" ") for i in short]
-            distinct = list(set(chain.from_iterable(words)))
-            known = dict(zip(distinct, count(distinct), strict=True))
-            counts[short] = [sum(map(known.__getitem__, w)) for w in words]
-        elif short:
-            counts[short] = count([rows[i] for i in short])
+        for short in _runs(rows):
+            texts = [rows[i] for i in short]
+            counts[short] = _count_by_words(texts, count) if white_space_splits else count(texts)
         for i, x in enumerate(rows):
             if len(x) > CHUNK:
                 counts[i] = count_huge(x, encode)
