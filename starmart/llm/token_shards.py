@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 from starmart.llm.words import mix
 from starmart.sources.workspace import cut_lineage, run_folder
 
-LENGTH = 4096
+LENGTH = 2048
 STRIDE = 2 * LENGTH + 1
-PER_SHARD = 2048
+PER_SHARD = 4096
 KEY = 20240601
 ROUNDS = 6
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
