@@ -32,6 +32,9 @@ STRIDE = 2 * LENGTH + 1
 PER_SHARD = 4096
 KEY = 20240601
 ROUNDS = 6
+# Sequences wait for their slot in compressed form; the dictionary comes from this many texts.
+SAMPLED = 100
+DICTIONARY_BYTES = 1 << 16
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -58,12 +61,25 @@ def permuted(numbers: np.ndarray, size: int, key: int = KEY) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def _sequences(ranks: bytes):
+def _common_tokens(docs: DataFrame, ranks: bytes) -> bytes:
+    """Tokens of SAMPLED opening passages, as a dictionary that makes stored sequences smaller; contents never depend on it."""
+    passages = docs.where("text is not null").select(F.substring("text", 1, 2000)).limit(SAMPLED).collect()
+    ids = [i for (text,) in passages for i in _encoding(ranks).encode_ordinary(text)]
+    return np.array([0] * 4 + ids, np.uint16).tobytes()[-DICTIONARY_BYTES:]
+
+
+def _dictionary(common: bytes) -> zstandard.ZstdCompressionDict:
+    return zstandard.ZstdCompressionDict(common, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+
+
+def _sequences(ranks: bytes, common: bytes):
     """Encode a partition's texts and cut them into compressed sequences with the ids of their documents."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(ranks)
-        pack = zstandard.ZstdCompressor(level=3).compress
+        known = _dictionary(common)
+        known.precompute_compress(level=6)
+        pack = zstandard.ZstdCompressor(level=6, dict_data=known).compress
         end = np.array([encoding.n_vocab], np.uint16)
         held: list[np.ndarray] = []
         owners: list[int | None] = []
@@ -96,11 +112,6 @@ def _sequences(ranks: bytes):
     return cut
 
 
-def _unpacked(packed: pa.Array) -> pa.Array:
-    unpack = zstandard.ZstdDecompressor().decompress
-    return pa.array([unpack(x.as_py()) for x in packed], pa.binary())
-
-
 def write_token_shards(docs: DataFrame, ranks_file: str, folder: str, *, key: int = KEY) -> DataFrame:
     """Store the tokens of ``docs`` (doc_id, text) below ``folder``, which must be new.
 
@@ -112,7 +123,8 @@ def write_token_shards(docs: DataFrame, ranks_file: str, folder: str, *, key: in
         ranks = file.read()
     if _encoding(ranks).n_vocab >= 1 << 16:
         raise ValueError("token ids must fit in 16 bits")
-    cut = docs.select("doc_id", "text").mapInArrow(_sequences(ranks), "packed binary, doc_ids array<long>, n_tokens int")
+    common = _common_tokens(docs, ranks)
+    cut = docs.select("doc_id", "text").mapInArrow(_sequences(ranks, common), "packed binary, doc_ids array<long>, n_tokens int")
     made = cut_lineage(cut.withColumn("_id", F.monotonically_increasing_id()))
     task = F.shiftright("_id", 33)
     # One row per task that cut sequences.
@@ -124,12 +136,16 @@ def write_token_shards(docs: DataFrame, ranks_file: str, folder: str, *, key: in
     def slots(numbers: pa.Array) -> pa.Array:
         return pa.array(permuted(numbers.to_numpy(), total, key))
 
+    def unpacked(packed: pa.Array) -> pa.Array:
+        unpack = zstandard.ZstdDecompressor(dict_data=_dictionary(common)).decompress
+        return pa.array([unpack(x.as_py()) for x in packed], pa.binary())
+
     number = F.col("_before") + F.col("_id").bitwiseAND((1 << 33) - 1)
     slot = F.arrow_udf(slots, "long")(number)
     placed = made.withColumn("_task", task).join(F.broadcast(offsets), "_task").withColumn("slot", slot)
     placed = placed.withColumn("shard", F.floor(F.col("slot") / PER_SHARD))
     shards = max(1, -(-total // PER_SHARD))
-    record = F.arrow_udf(_unpacked, "binary")("packed").cast("string").alias("value")
+    record = F.arrow_udf(unpacked, "binary")("packed").cast("string").alias("value")
     ordered = placed.select("shard", "slot", "packed").repartitionByRange(shards, "shard").sortWithinPartitions("shard", "slot")
     ordered.select(record, "shard").write.partitionBy("shard").option("lineSep", "\n").text(folder)
     return placed.select("slot", "shard", (F.col("slot") % PER_SHARD * STRIDE).alias("offset"), "n_tokens", "doc_ids")
