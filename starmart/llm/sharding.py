@@ -110,8 +110,8 @@ def balanced_shards(nodes: DataFrame, links: DataFrame, shards: int = SHARDS) ->
 def shard_by_text(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Shard and slot of every row of ``docs`` (doc_id, text), with equal texts as links.
 
-    Returns doc_id, size (UTF-8 bytes plus one; null counts as none), text_crc32, copy,
-    shard and slot. ``copy`` numbers the rows that share doc_id and text_crc32 from 1.
+    Returns doc_id, size (UTF-8 bytes plus one; null counts as none), text_crc32,
+    shard and slot.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     facts = docs.select(
