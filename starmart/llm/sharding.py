@@ -1,15 +1,22 @@
 """Shards of equal row counts that keep linked documents together.
 
 Balanced label propagation: linked documents start scattered, and in every round each
-one asks to move to the shard where most of its neighbours are. Shards admit only as
-many as their quota leaves room for, so a group larger than a shard fills several.
-Documents without links then fill the remaining seats, which makes the counts exact.
-Everything is joins, aggregations and windows; per round, a few numbers for each shard
-reach the driver.
+one asks to move to the shard where most of its neighbours are. Neighbours with the same
+wish form a block. Every round seats all blocks anew, the largest first, so full shards
+exchange rows and a block finds another shard when the wished one has no seats for all
+of it. Only blocks that fit nowhere are split. Rounds go on while they bring linked
+documents together. Documents without links then fill the remaining seats, which makes
+the counts exact. Everything is joins, aggregations and windows; per round, the number of
+blocks of each size reaches the driver, which grows with the square root of the rows.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterable
+from itertools import groupby
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,9 +24,6 @@ from starmart.llm.running import running_position
 from starmart.sources.workspace import cut_lineage
 
 SHARDS = 16
-# Propagation ends after this many rounds, or when under one linked document in a thousand moves.
-ROUNDS = 12
-SETTLED = 0.001
 
 
 def _pick(values: list[float], index: Column) -> Column:
@@ -32,46 +36,99 @@ def _by_shard(df: DataFrame, shards: int, column: str = "shard") -> list[int]:
     return [counts.get(s, 0) for s in range(shards)]
 
 
-def propagate(links: DataFrame, rows: int, shards: int = SHARDS) -> DataFrame:
-    """The shard (node, shard) of every linked node.
+def seat_blocks(blocks: Iterable[tuple[int, int, int]], seats: list[int]) -> list[tuple[int, int, int, int, int]]:
+    """Seats for blocks, given as (wished shard, rows in a block, number of blocks).
+
+    Returns (wish, size, begin, end, shard): the rows of all blocks with one wish and size
+    are counted through, and those from ``begin`` to before ``end`` go to ``shard``. Fewer
+    blocks than there are shards find no shard with room for all of their rows; these are
+    split over the emptiest ones.
+    """
+    room, plan, late = list(seats), [], []
+    for size, same in groupby(sorted(blocks, key=lambda b: (-b[1], b[0])), key=lambda b: b[1]):
+        whole: Counter[tuple[int, int]] = Counter()
+        left = {}
+        for wish, _, n in same:
+            whole[wish, wish] = stay = min(n, room[wish] // size)
+            room[wish] -= stay * size
+            left[wish] = n - stay
+        for wish, n in left.items():
+            while n and (most := max(room)) >= size:
+                # A part of what fits, so that the blocks spread over all shards with room.
+                some = min(n, max(1, most // size // len(room)))
+                shard = room.index(most)
+                whole[wish, shard] += some
+                room[shard] -= some * size
+                n -= some
+            left[wish] = n
+        at = dict.fromkeys(left, 0)
+        for (wish, shard), n in whole.items():
+            plan.append((wish, size, at[wish], at[wish] + n * size, shard))
+            at[wish] += n * size
+        late += [(wish, size, at[wish], n * size) for wish, n in left.items() if n]
+    for wish, size, begin, rows in late:
+        while rows:
+            some = min(rows, most := max(room))
+            shard = room.index(most)
+            plan.append((wish, size, begin, begin + some, shard))
+            room[shard] -= some
+            begin, rows = begin + some, rows - some
+    return plan
+
+
+def _seated(wishes: DataFrame, linked: int, seats: list[int]) -> DataFrame:
+    """The shard (node, lead, shard) of every row of ``wishes`` (node, lead, wish)."""
+    blocks = cut_lineage(wishes.groupBy("lead", "wish").agg(F.count("*").alias("size")))
+    plan = seat_blocks([tuple(r) for r in blocks.groupBy("wish", "size").count().collect()], seats)
+    names = ["wish", "size", "begin", "end", "shard"]
+    columns = [pa.array(c, pa.int64()) for c in zip(*plan, strict=True)]
+    ranges = wishes.sparkSession.createDataFrame(pa.table(columns, names)).withColumn("shard", F.col("shard").cast("int"))
+    before = running_position(blocks, ["wish", "size"], "lead", linked).withColumnRenamed("position", "before")
+    rows = running_position(wishes, ["lead", "wish"], "node", linked).join(before, ["lead", "wish"])
+    turn = F.col("before") * F.col("size") + F.col("position")
+    rows = rows.withColumn("turn", turn).join(F.broadcast(ranges), ["wish", "size"])
+    return rows.where("turn >= begin and turn < end").select("node", "lead", "shard")
+
+
+def propagate(links: DataFrame, seats: list[int]) -> DataFrame:
+    """The shard (node, shard) of every linked node; no shard gets more than its ``seats``.
 
     ``links`` lists memberships (node, link): nodes that share a link are neighbours, so a
-    pair is a link of two and a group of any size needs one row per member. ``rows``
-    counts all nodes, linked or not, and sets the quota.
+    pair is a link of two and a group of any size needs one row per member.
     """
-    quota = rows // shards
-    start = F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")
+    start = F.pmod(F.xxhash64("node"), F.lit(len(seats))).cast("int")
     state = cut_lineage(links.groupBy("node").agg(F.min("link").alias("lead")).withColumn("shard", start))
     linked = state.count()
-    held = _by_shard(state, shards)
-    for number in range(ROUNDS if linked else 0):
-        room = [max(0, quota - n) for n in held]
-        placed = links.join(state, "node")
-        tallies = placed.groupBy("link", "shard").agg(F.count("*").alias("n"))
+    if not linked:
+        return state.select("node", "shard")
+
+    def pairs(tallies: DataFrame) -> int:
+        """Neighbours in one shard, counted as ordered pairs."""
+        n = F.col("n").cast("decimal(19,0)")
+        return int(tallies.agg(F.sum((n * n).cast("decimal(38,0)"))).first()[0])
+
+    def tally(state: DataFrame) -> DataFrame:
+        return cut_lineage(links.join(state, "node").groupBy("link", "shard").agg(F.count("*").alias("n")))
+
+    tallies, together = tally(state), 0
+    most = pairs(tallies.groupBy("link").agg(F.sum("n").alias("n")))
+    while together < most:
         heard = tallies.groupBy("link").agg(F.collect_list(F.struct("shard", "n")).alias("votes"))
-        votes = placed.select("node", "link", "lead", F.col("shard").alias("here")).join(heard, "link")
-        votes = votes.select("node", "lead", "here", F.inline("votes"))
-        votes = votes.where((F.col("shard") == F.col("here")) | (_pick(room, F.col("shard")) > 0))
+        votes = links.join(state.select("node", "lead"), "node").join(heard, "link")
         # Neighbours see the same order of equally popular shards, so two do not just swap places.
         tie = F.xxhash64("lead", "shard")
-        wish = (
-            votes.groupBy("node", "lead", "here", "shard")
+        wishes = (
+            votes.select("node", "lead", F.inline("votes"))
+            .groupBy("node", "lead", "shard")
             .agg(F.sum("n").alias("n"))
-            .groupBy("node", "lead", "here")
+            .groupBy("node", "lead")
             .agg(F.max_by("shard", F.struct("n", tie)).alias("wish"))
         )
-        wish = cut_lineage(wish)
-        asking = _by_shard(wish.where("wish <> here"), shards, "wish")
-        share = [min(1.0, r / a) if a else 0.0 for r, a in zip(room, asking, strict=True)]
-        draw = F.pmod(F.xxhash64("node", F.lit(number)), F.lit(1_000_000)) / 1_000_000
-        moves = (F.col("wish") != F.col("here")) & (draw < _pick(share, F.col("wish")))
-        shard = F.when(moves, F.col("wish")).otherwise(F.col("here")).alias("shard")
-        state = cut_lineage(wish.select("node", "lead", shard, moves.alias("moved")))
-        held = _by_shard(state, shards)
-        moved = state.where("moved").count()
-        state = state.drop("moved")
-        if moved <= SETTLED * linked:
+        moved = cut_lineage(_seated(cut_lineage(wishes), linked, seats))
+        tallies = tally(moved)
+        if (now := pairs(tallies)) <= together:
             break
+        state, together = moved, now
     return state.select("node", "shard")
 
 
@@ -82,19 +139,14 @@ def balanced_shards(nodes: DataFrame, links: DataFrame, shards: int = SHARDS) ->
     """
     rows = nodes.count()
     free = shards
-    placed = nodes.join(propagate(links, rows, shards), "node", "left")
-    placed = cut_lineage(placed.withColumn("shard", F.coalesce("shard", F.lit(free))))
-    held = _by_shard(placed, shards + 1)
     seats = [rows // shards + (s < rows % shards) for s in range(shards)]
-    kept = [min(h, s) for h, s in zip(held, seats, strict=False)]
-    # Rows without a seat queue up: the unlinked first, then what exceeds each shard's seats.
-    queue = [held[free]]
-    for h, k in zip(held[:free], kept, strict=True):
-        queue.append(queue[-1] + h - k)
-    before = [queue[s] - kept[s] for s in range(shards)] + [0]
+    placed = nodes.join(propagate(links, seats), "node", "left")
+    placed = cut_lineage(placed.withColumn("shard", F.coalesce("shard", F.lit(free))))
+    kept = _by_shard(placed, shards)
     at = running_position(placed, ["shard"], "node", rows)
-    seated = F.col("position") < _pick([*kept, 0], F.col("shard"))
-    turn = F.col("position") + _pick(before, F.col("shard"))
+    seated = F.col("shard") < free
+    # Rows without links take the seats that are left, shard by shard.
+    turn = F.col("position")
     opened = [0]
     for s, k in zip(seats, kept, strict=True):
         opened.append(opened[-1] + s - k)
