@@ -42,9 +42,19 @@ def seat_blocks(blocks: Iterable[tuple[int, int, int]], seats: list[int]) -> lis
     Returns (wish, size, begin, end, shard): the rows of all blocks with one wish and size
     are counted through, and those from ``begin`` to before ``end`` go to ``shard``. Fewer
     blocks than there are shards find no shard with room for all of their rows; these are
-    split over the emptiest ones.
+    split over the emptiest ones. A block larger than a shard is split before others are
+    seated, so it fills whole shards and does not spread over all of them.
     """
     room, plan, late = list(seats), [], []
+
+    def split(wish: int, size: int, begin: int, rows: int) -> None:
+        while rows:
+            some = min(rows, most := max(room))
+            shard = room.index(most)
+            plan.append((wish, size, begin, begin + some, shard))
+            room[shard] -= some
+            begin, rows = begin + some, rows - some
+
     for size, same in groupby(sorted(blocks, key=lambda b: (-b[1], b[0])), key=lambda b: b[1]):
         whole: Counter[tuple[int, int]] = Counter()
         left = {}
@@ -65,14 +75,14 @@ def seat_blocks(blocks: Iterable[tuple[int, int, int]], seats: list[int]) -> lis
         for (wish, shard), n in whole.items():
             plan.append((wish, size, at[wish], at[wish] + n * size, shard))
             at[wish] += n * size
-        late += [(wish, size, at[wish], n * size) for wish, n in left.items() if n]
-    for wish, size, begin, rows in late:
-        while rows:
-            some = min(rows, most := max(room))
-            shard = room.index(most)
-            plan.append((wish, size, begin, begin + some, shard))
-            room[shard] -= some
-            begin, rows = begin + some, rows - some
+        rest = [(wish, size, at[wish], n * size) for wish, n in left.items() if n]
+        if size > max(seats):
+            for block in rest:
+                split(*block)
+        else:
+            late += rest
+    for block in late:
+        split(*block)
     return plan
 
 
