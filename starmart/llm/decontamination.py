@@ -19,15 +19,18 @@ from pyspark.sql import functions as F
 
 from starmart.llm.words import PUNCTUATION, mix, text_words, windows
 
-# 1 marks the words that a seed compares. The masks ignore different positions.
-MASKS = ("110110111011", "111010110111", "101111011101", "111101101011")
+# 1 marks the words that a seed compares. Whichever two words of a stretch are replaced,
+# one of the masks fits into the stretch so that it ignores both.
+MASKS = ("111010111", "11011001011", "101001110011")
 STRETCH = 13
 AGREEING = 11
 # Passages are matched in blocks of at most this many; each document is read once for all blocks.
 PASSAGES = 20_000
 
-_DRAWN = np.random.Generator(np.random.PCG64(3)).integers(1, 2**63, (len(MASKS), len(MASKS[0])), dtype=np.uint64)
-SEEDS = [np.where(np.array(list(m)) == "1", w | np.uint64(1), np.uint64(0)) for m, w in zip(MASKS, _DRAWN, strict=True)]
+_DRAWN = np.random.Generator(np.random.PCG64(3)).integers(1, 2**63, (len(MASKS), STRETCH), dtype=np.uint64)
+SEEDS = [
+    np.where(np.array(list(m)) == "1", w[: len(m)] | np.uint64(1), np.uint64(0)) for m, w in zip(MASKS, _DRAWN, strict=True)
+]
 
 
 class Passages:
