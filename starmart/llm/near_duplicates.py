@@ -4,7 +4,7 @@ Documents are compared as sets of five-word shingles. The steps:
 
 1. Each text is reduced to its set's size, a 128-bit fingerprint of the set and its
    signature's posting keys. Equal sets collapse to one representative.
-2. Representatives are posted under (coordinate, value) pairs, four coordinates to a
+2. Representatives are posted under (coordinate, value) pairs, several coordinates to a
    key, so that a list holds only documents which agree on that whole prefix. Lists
    with the same members under several keys are kept once, so their merge is skipped.
 3. Inside a list, collisions over all coordinates are counted. Pairs that reach the
@@ -13,10 +13,14 @@ Documents are compared as sets of five-word shingles. The steps:
 4. Connected components of the confirmed links give the groups.
 
 A list yields at most one link per member, however many pairs are alike in it.
+
+The least similarity, intersection over union in hundredths, sets the length of a prefix
+and the collisions asked for, so that pairs at any such limit are found as reliably.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,18 +33,35 @@ from starmart.operators.components import connected_components
 from starmart.sources.workspace import cut_lineage
 
 COORDINATES = 64
-PREFIX = 4
-# A pair at the least similarity agrees on 54 coordinates on average, and on fewer than
-# 40 about once in half a million pairs.
-MATCHES = 40
-# Intersection over union, in hundredths.
+# How often a pair at the least similarity may share no posting key, or too few coordinates.
+UNPOSTED = 1e-5
+UNMATCHED = 2.5e-6
+# Documents that share this much are near duplicates, and a corpus keeps one of those that share CORPUS_SIMILARITY.
 SIMILARITY = 85
+CORPUS_SIMILARITY = 80
 # Lists longer than this are compared block by block.
 BLOCK = 512
 
 _SEEDS = np.random.Generator(np.random.PCG64(5)).integers(1, 2**63, COORDINATES, dtype=np.uint64) | np.uint64(1)
 
 
+def prefix_length(similarity: int) -> int:
+    """The most coordinates to a posting key with which pairs at ``similarity`` still meet in a list."""
+    share = similarity / 100
+    lengths = range(1, COORDINATES + 1)
+    return max((n for n in lengths if (1 - share**n) ** (COORDINATES // n) <= UNPOSTED), default=1)
+
+
+def least_matches(similarity: int) -> int:
+    """The number of equal coordinates that pairs at ``similarity`` practically always reach."""
+    share, below = similarity / 100, 0.0
+    for n in range(COORDINATES):
+        below += math.comb(COORDINATES, n) * share**n * (1 - share) ** (COORDINATES - n)
+        if below > UNMATCHED:
+            return n
+    return COORDINATES
+
+
 def signature(members: np.ndarray) -> np.ndarray:
     """The smallest of each coordinate's hashes over a set of shingles."""
     least = np.full(COORDINATES, np.iinfo(np.uint32).max, np.uint32)
@@ -50,16 +71,16 @@ def signature(members: np.ndarray) -> np.ndarray:
     return least
 
 
-def posting_keys(coordinates: np.ndarray) -> np.ndarray:
-    """One key for each run of PREFIX coordinates and their values."""
-    runs = coordinates.astype(np.uint64).reshape(-1, PREFIX)
+def posting_keys(coordinates: np.ndarray, prefix: int) -> np.ndarray:
+    """One key for each full run of ``prefix`` coordinates and their values."""
+    runs = coordinates[: len(coordinates) // prefix * prefix].astype(np.uint64).reshape(-1, prefix)
     keys = np.arange(len(runs), dtype=np.uint64)
-    for k in range(PREFIX):
+    for k in range(prefix):
         keys = mix(keys + runs[:, k])
     return keys.view(np.int64)
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketches(batches: Iterator[pa.RecordBatch], prefix: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, left, right, keys = [], [], [], []
         for words in text_words(batch["text"]):
@@ -67,7 +88,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes.append(len(members))
             left.append(members.sum(dtype=np.uint64).view(np.int64))
             right.append(mix(members + np.uint64(1)).sum(dtype=np.uint64).view(np.int64))
-            keys.append(posting_keys(signature(members)) if len(members) else None)
+            keys.append(posting_keys(signature(members), prefix) if len(members) else None)
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], *(pa.array(x, pa.int64()) for x in (sizes, left, right)), pa.array(keys, pa.list_(pa.int64()))],
             ["doc_id", "n_shingles", "set_a", "set_b", "keys"],
@@ -108,7 +129,7 @@ class Forest:
         roots[touched] = touched.min()
 
 
-def confirmed_links(sets: list[np.ndarray], left: np.ndarray) -> list[tuple[int, int]]:
+def confirmed_links(sets: list[np.ndarray], left: np.ndarray, similarity: int = SIMILARITY) -> list[tuple[int, int]]:
     """Links between sets that are alike, enough to connect all that are connected.
 
     ``left`` marks the sets of the first block when two blocks are compared with each
@@ -118,6 +139,7 @@ def confirmed_links(sets: list[np.ndarray], left: np.ndarray) -> list[tuple[int,
     coordinates = np.stack([signature(s) for s in sets])
     sizes = np.array([len(s) for s in sets])
     across = left.any() and not left.all()
+    matches = least_matches(similarity)
     forest, links = Forest(len(sets)), []
     for i in range(len(sets) - 1):
         rest = np.arange(i + 1, len(sets))
@@ -125,16 +147,16 @@ def confirmed_links(sets: list[np.ndarray], left: np.ndarray) -> list[tuple[int,
             rest = rest[left[rest] != left[i]]
         roots = forest.roots()
         rest = rest[roots[rest] != roots[i]]
-        lengths = np.minimum(sizes[rest], sizes[i]) * 100 >= SIMILARITY * np.maximum(sizes[rest], sizes[i])
+        lengths = np.minimum(sizes[rest], sizes[i]) * 100 >= similarity * np.maximum(sizes[rest], sizes[i])
         rest = rest[lengths]
-        rest = rest[(coordinates[rest] == coordinates[i]).sum(axis=1) >= MATCHES]
+        rest = rest[(coordinates[rest] == coordinates[i]).sum(axis=1) >= matches]
         if not len(rest):
             continue
         every = np.concatenate([sets[j] for j in rest])
         at = np.minimum(np.searchsorted(sets[i], every), sizes[i] - 1)
         starts = np.concatenate([[0], np.cumsum(sizes[rest])[:-1]])
         common = np.add.reduceat((sets[i][at] == every).astype(np.int64), starts)
-        alike = rest[100 * common >= SIMILARITY * (sizes[i] + sizes[rest] - common)]
+        alike = rest[100 * common >= similarity * (sizes[i] + sizes[rest] - common)]
         if len(alike):
             alike = alike[np.unique(roots[alike], return_index=True)[1]]
             links += [(i, int(j)) for j in alike]
@@ -142,12 +164,13 @@ def confirmed_links(sets: list[np.ndarray], left: np.ndarray) -> list[tuple[int,
     return links
 
 
-def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _links(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.RecordBatch]:
     """Links of every list in a partition that is sorted by list and block pair."""
 
     def linked(key: tuple, rows: list[tuple]) -> pa.RecordBatch:
         ids = [r[0] for r in rows]
-        found = confirmed_links([r[2] for r in rows], np.array([key[1] != key[2] and r[1] == key[1] for r in rows]))
+        left = np.array([key[1] != key[2] and r[1] == key[1] for r in rows])
+        found = confirmed_links([r[2] for r in rows], left, similarity)
         return pa.RecordBatch.from_arrays(
             [pa.array([ids[a] for a, _ in found], pa.int64()), pa.array([ids[b] for _, b in found], pa.int64())], ["src", "dst"]
         )
@@ -166,18 +189,19 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield linked(current, rows)
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """The group of every document (doc_id, text): n_shingles, component_id and kept.
 
-    Two documents are linked when their shingle sets share at least 85 % of their union;
+    Two documents are linked when their shingle sets share at least ``similarity`` % of their union;
     component_id is the smallest doc_id that links lead to, and ``kept`` marks that
     document. A text without words, or null, has no shingles and no links. Rows that
     repeat a doc_id stay, and what resembles one of their texts may link to all. A row
     without doc_id is kept, with the group of equal sets if there is one, else null.
     """
     docs = docs.select("doc_id", "text")
+    prefix = prefix_length(similarity)
     sketches = cut_lineage(
-        docs.mapInArrow(_sketches, "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>")
+        docs.mapInArrow(lambda b: _sketches(b, prefix), "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>")
     )
     classes = (
         sketches.where("n_shingles > 0 and doc_id is not null")
@@ -203,7 +227,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     posted = docs.join(wanted, F.col("doc_id") == F.col("first_id")).select("doc_id", "text", "lists")
     members = posted.mapInArrow(_members, "list long, low long, high long, block long, doc_id long, members binary")
     keys = ["list", "low", "high"]
-    links = members.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_links, "src long, dst long")
+    sorted_members = members.repartition(*keys).sortWithinPartitions(*keys)
+    links = sorted_members.mapInArrow(lambda b: _links(b, similarity), "src long, dst long")
     labels = connected_components(links).select(F.col("id").alias("first_id"), "label")
     known = sketches.select("doc_id", "n_shingles", "set_a", "set_b")
     grouped = known.join(classes.drop("keys"), ["set_a", "set_b"], "left").join(labels, "first_id", "left")
@@ -220,5 +245,5 @@ def group_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop every document but the first of each near-duplicate group; repeated rows of that one stay."""
-    dropped = near_duplicate_groups(docs).where("not kept").select("doc_id").distinct()
+    dropped = near_duplicate_groups(docs, CORPUS_SIMILARITY).where("not kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(*[docs[f"`{c}`"] for c in docs.columns])
