@@ -1,10 +1,11 @@
 """Exact top-k inner products by a dual-tree search over cover trees.
 
-Vectors and queries are cut into blocks, and each pair of blocks is one small search.
-There, both sides are arranged in trees of nested balls. For two balls, centres and
-covering radii bound every inner product between them. The search walks pairs of balls,
-the most promising first, and drops a pair as soon as its bound is below the worst k-th
-score in the query ball. A last step merges the k best of each block.
+All vectors are indexed once, in cells around centres; below a cell, its vectors are
+arranged in a tree of nested balls, and so are the queries that search it. For two balls,
+centres and covering radii bound every inner product between them. The search walks pairs of
+balls, the most promising first, and drops a pair as soon as its bound is below the worst
+k-th score in the query ball. A query searches its own cell first. The k-th score found
+there goes with it to the other cells, and cells that cannot beat it are never visited.
 """
 
 from __future__ import annotations
@@ -16,9 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-LEAF = 64
-VECTOR_BLOCK = 4096
-QUERY_BLOCK = 2048
+from starmart.llm.vector_cells import ROUNDING, into_cells, keep_best, matrix
+from starmart.sources.workspace import cut_lineage
+
+# Balls with up to this many points are not divided; others have at most so many parts.
+LEAF = 256
+PARTS = 16
+_FOUND = "query_id long, vec_id long, score long"
 
 
 @dataclass
@@ -27,50 +32,50 @@ class Ball:
 
     rows: np.ndarray
     centre: np.ndarray
+    length: float
     radius: float
     parts: list[Ball]
 
 
 def cover_tree(points: np.ndarray, rows: np.ndarray | None = None) -> Ball:
-    """Nested balls: below each, centres at least half its radius apart that cover its points."""
+    """Nested balls: below each, the parts' centres are spread out until they cover its points closely."""
     rows = np.arange(len(points)) if rows is None else rows
-    centre = points[rows[0]]
-    away = np.sqrt(((points[rows] - centre) ** 2).sum(axis=1))
-    ball = Ball(rows, centre, float(away.max()), [])
+    inside = points[rows]
+    away = np.sqrt(((inside - inside[0]) ** 2).sum(axis=1))
+    ball = Ball(rows, inside[0], float(np.sqrt(inside[0] @ inside[0])), float(away.max()), [])
     if len(rows) <= LEAF or ball.radius == 0:
         return ball
-    owner, nearest = np.zeros(len(rows), np.int64), away
-    count = 1
-    while nearest.max() > ball.radius / 2 and count < LEAF:
+    owner, nearest, count = np.zeros(len(rows), np.int64), away, 1
+    while nearest.max() > ball.radius / 2 and count < PARTS:
         far = int(nearest.argmax())
-        distance = np.sqrt(((points[rows] - points[rows[far]]) ** 2).sum(axis=1))
-        closer = distance < nearest
-        owner[closer], nearest = count, np.minimum(nearest, distance)
+        distance = np.sqrt(((inside - inside[far]) ** 2).sum(axis=1))
+        owner[distance < nearest], nearest = count, np.minimum(nearest, distance)
         count += 1
     for k in range(count):
-        inside = np.flatnonzero(owner == k)
-        if len(inside):
-            inside = inside[np.argsort(nearest[inside], kind="stable")]
-            ball.parts.append(cover_tree(points, rows[inside]))
+        part = np.flatnonzero(owner == k)
+        if len(part):
+            ball.parts.append(cover_tree(points, rows[part[np.argsort(nearest[part], kind="stable")]]))
     return ball
 
 
 class Search:
-    """The k best vectors of one block for each query of another."""
+    """The k best vectors of one block for each query of another, none worse than the query's ``least`` score."""
 
-    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> None:
+    def __init__(
+        self, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int, least: np.ndarray | None = None
+    ) -> None:
         self.query_ids, self.queries, self.ids, self.vectors, self.k = query_ids, queries, ids, vectors, k
+        self.least = np.full(len(queries), -np.inf) if least is None else least.copy()
         self.scores = np.full((len(queries), k), -np.inf)
         self.found = np.full((len(queries), k), np.iinfo(np.int64).max)
         self.visit(cover_tree(queries), cover_tree(vectors))
 
     def bound(self, a: Ball, b: Ball) -> float:
         """No inner product between the balls exceeds this; slightly raised against rounding."""
-        reach = np.linalg.norm(a.centre) * b.radius + np.linalg.norm(b.centre) * a.radius + a.radius * b.radius
-        return float(a.centre @ b.centre + reach) + 1e-9 * float(reach + 1)
+        return float(a.centre @ b.centre) + a.length * b.radius + b.length * a.radius + a.radius * b.radius + ROUNDING
 
     def visit(self, a: Ball, b: Ball) -> None:
-        if self.bound(a, b) < self.scores[a.rows, -1].min():
+        if self.bound(a, b) < self.least[a.rows].min():
             return
         if not a.parts and not b.parts:
             self.compare(a.rows, b.rows)
@@ -82,14 +87,23 @@ class Search:
                 self.visit(a, part)
 
     def compare(self, a: np.ndarray, b: np.ndarray) -> None:
+        """Look at all pairs of two small balls, and sort only what can enter a query's k best."""
         scores = self.queries[a] @ self.vectors[b].T
-        ids = np.broadcast_to(self.ids[b], scores.shape)
-        scores = np.where(ids == self.query_ids[a][:, None], -np.inf, scores)
-        scores = np.concatenate([self.scores[a], scores], axis=1)
-        ids = np.concatenate([self.found[a], ids], axis=1)
-        best = np.lexsort((ids, -scores))[:, : self.k]
-        self.scores[a] = np.take_along_axis(scores, best, axis=1)
-        self.found[a] = np.take_along_axis(ids, best, axis=1)
+        row, column = np.nonzero((scores >= self.least[a, None]) & (self.ids[b] != self.query_ids[a, None]))
+        if not len(row):
+            return
+        changed = np.unique(row)
+        own = np.repeat(changed, self.k)
+        row, ids, scores = keep_best(
+            np.concatenate([own, row]),
+            np.concatenate([self.found[a[changed]].ravel(), self.ids[b[column]]]),
+            np.concatenate([self.scores[a[changed]].ravel(), scores[row, column]]),
+            self.k,
+        )
+        # There were k entries before, so every changed query has k again.
+        self.scores[a[changed]] = scores.reshape(-1, self.k)
+        self.found[a[changed]] = ids.reshape(-1, self.k)
+        self.least[a] = np.maximum(self.least[a], self.scores[a, -1])
 
 
 def top_vectors(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
@@ -97,47 +111,39 @@ def top_vectors(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
 
     Both frames have ``vec_id`` and ``vector``, an array of whole numbers as doubles; sums of products
     must stay below 2**53 to be exact. Ties go to the smaller vec_id. A vector never matches a query
-    with its own id, and only vectors as long as the query are compared. Ids are unique.
+    with its own id, and only vectors as long as the query are compared. Ids are unique; rows with a
+    null take no part, and an empty table gives an empty result.
     """
-    of_queries = max(1, -(-queries.count() // QUERY_BLOCK))
-    of_vectors = max(1, -(-vectors.count() // VECTOR_BLOCK))
-
-    def placed(df: DataFrame, own: str, mine: int, other: str, others: int, is_query: bool) -> DataFrame:
-        copies = F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other)
-        block = F.pmod(F.xxhash64("vec_id"), F.lit(mine)).cast("int").alias(own)
-        return df.select(F.size("vector").alias("width"), block, copies, F.lit(is_query).alias("is_query"), "vec_id", "vector")
-
-    both = placed(queries, "q", of_queries, "v", of_vectors, True).unionByName(
-        placed(vectors, "v", of_vectors, "q", of_queries, False)
-    )
-
-    def search(rows: pa.Table) -> pa.Table:
-        asks = rows["is_query"].to_numpy()
-        ids = rows["vec_id"].to_numpy()
-        points = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-        if not asks.any() or asks.all() or not points.shape[1]:
-            return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.int64())})
-        made = Search(ids[asks], points[asks], ids[~asks], points[~asks], k)
+    given = "vec_id is not null and size(vector) > 0"
+    cells = into_cells(vectors.where(given).select("vec_id", "vector"))
+    asked = queries.where(given).select(F.col("vec_id").alias("query_id"), "vector", cells.nearest("vector").alias("at"))
+    asked = cut_lineage(asked.select("query_id", "vector", F.col("at.cell").alias("home"), F.lit(float("-inf")).alias("least")))
+
+    def search(asks: pa.Table, block: pa.Table) -> pa.Table:
+        ids, vec_ids = asks["query_id"].to_numpy(), block["vec_id"].to_numpy()
+        made = Search(ids, matrix(asks["vector"]), vec_ids, matrix(block["vector"]), k, asks["least"].to_numpy())
         real = np.isfinite(made.scores)
-        return pa.table(
-            {
-                "query_id": np.repeat(ids[asks], real.sum(axis=1)),
-                "vec_id": made.found[real],
-                "score": made.scores[real].astype(np.int64),
-            }
-        )
+        found = [np.repeat(ids, real.sum(axis=1)), made.found[real], made.scores[real].astype(np.int64)]
+        return pa.table(found, names=["query_id", "vec_id", "score"])
 
-    found = both.groupBy("width", "q", "v").applyInArrow(search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+
+    def ranked(found: DataFrame) -> DataFrame:
+        return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+
+    near = cut_lineage(ranked(cells.meet(asked.withColumn("cell", F.col("home")), "query_id", search, _FOUND)))
+    worst = near.where(F.col("rank") == k).select("query_id", F.col("score").cast("double").alias("worst"))
+    left = asked.join(worst, "query_id", "left").withColumn("least", F.greatest("least", "worst")).drop("worst")
+    left = cut_lineage(left.withColumn("cell", F.explode(cells.within_reach("vector", "home", "least"))))
+    found = ranked(near.drop("rank").unionByName(cells.meet(left, "query_id", search, _FOUND)))
+    return found.select("query_id", "rank", "vec_id", "score")
 
 
-def whole_vectors(embeddings: DataFrame) -> DataFrame:
+def whole_vectors(embeddings: DataFrame, *others: str) -> DataFrame:
     """Each component times 256, rounded down; vectors with null or non-finite components are left out."""
     parts = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return embeddings.where(F.col("vec_id").isNotNull() & usable).select("vec_id", parts.alias("vector"))
+    return embeddings.where(F.col("vec_id").isNotNull() & usable).select("vec_id", *others, parts.alias("vector"))
 
 
 def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
