@@ -175,7 +175,7 @@ def prove(leaves: DataFrame) -> DataFrame:
     )
     upper = _climbed(tops, count)
     root = upper[-1].first()
-    start = spark.createDataFrame([(0, 0, [], [], None)], _WAY)
+    start = spark.createDataFrame([(0, 0, [], [], None)] if root else [], _WAY)
     subroots = _descended(upper, start).select(
         (F.col("low") + 1).alias("tree"), F.lit(0).cast("long").alias("low"), "before", "after", F.col("digest").alias("subroot")
     )
