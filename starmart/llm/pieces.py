@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 # Runs up to this long are remembered, and about this many at a time.
 SHORT_RUN = 48
-REMEMBERED = 150_000
+REMEMBERED = 300_000
 # Characters of a text that are cut into runs at once.
 PART = 1 << 20
 # Kinds of pieces in a vocabulary file.
@@ -114,7 +114,8 @@ class Pieces:
         self.opens_with_space = [p.type == NORMAL and p.piece.startswith(SPACE) for p in model.pieces]
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
-            self.automaton.add_word(piece, piece)
+            if len(piece) > 1:
+                self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
         self.pairs = Remembered(self.stay_apart, REMEMBERED)
         self.coded = Remembered(self.token_ids, REMEMBERED)
@@ -139,7 +140,7 @@ class Pieces:
     def tokens(self, run: str) -> list[str]:
         """The tokens of a run, from a table that holds the last token of each of its prefixes.
 
-        A character that no token ends with is a token of its own.
+        Exactly one token can end each prefix, so where no longer one fits, it is a single character.
         """
         last, pairs = ["", *run], self.pairs
         filled = 0
@@ -221,8 +222,9 @@ def decode(ids: str | Column, model: str) -> Column:
     content = _read(model)
 
     def texts(arrays: pa.Array) -> pa.Array:
-        pieces = _pieces(content)
-        return pa.array([pieces.decoded(a.values.to_pylist() if a.is_valid else []) for a in arrays], pa.string())
+        pieces, ids = _pieces(content), arrays.flatten().to_numpy(zero_copy_only=False)
+        ends = np.cumsum(arrays.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        return pa.array([pieces.decoded(a.tolist()) for a in np.split(ids, ends)[:-1]], pa.string())
 
     return F.arrow_udf(texts, "string")(ids)
 
