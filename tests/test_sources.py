@@ -5,7 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+from pyspark.sql.utils import AnalysisException
+
 from starmart.sources.delivery import read_delivery_csv, read_optional_table
+from starmart.sources.dictionary import BRAND_LIST, CANTON_LIST, CODE_LISTS, read_dictionary
 from starmart.sources.tables import BRAND_CATALOG_SCHEMA, table_path
 
 # Declared headers (binding keys) of a made-up three-field delivery.
@@ -33,6 +37,45 @@ def test_binds_by_each_files_header_and_flags_bad_records(spark):
     ])
 
 
+def test_quoted_line_breaks_and_wide_files_lose_nothing(spark):
+    folder = tempfile.mkdtemp(prefix="deliveries-")
+    # Made-up files: values over several lines, and declared columns behind many unknown ones.
+    _write(folder, "lines.csv", 'CODIGO,CANTON,FECHA PROCESO\n001,"a\nb,\r\n""c""\n",x\n002,"' + "long\n" * 20_000 + '",y\n')
+    unknown = ",".join(f"X{i}" for i in range(60))
+    _write(folder, "wide.csv", f"CODIGO,{unknown},CANTON,FECHA PROCESO\n003,{unknown},17001,z\n004,{unknown},17002\n")
+    rows = read_delivery_csv(spark, folder, HEADERS, ["codigo", "canton", "fecha"]).collect()
+    assert {(r.codigo, r.canton, r.fecha, r.malformed) for r in rows} == {
+        ("001", 'a\nb,\r\n"c"\n', "x", False),
+        ("002", "long\n" * 20_000, "y", False),
+        ("003", "17001", "z", False),
+        ("004", "17002", None, True),
+    }
+
+
+def test_dictionary_lists_read_back_from_one_file(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="dictionary-"), "lists.csv")
+    # A made-up dictionary file: two lists side by side, the second one longer.
+    records = ["CÓDIGO;DESCRIPCIÓN;PROVINCIA;TIPO;;Variable;Valor;Definición"]
+    records += ['01450; Sígsig ;AZUAY;CANTON;;COLOR;AZU;"dark; ""navy"""', "NA;;;;;COLOR;NEG;", ";;;;;COLOR;ROJ;\"two\rlines\""]
+    with open(path, "wb") as file:
+        file.write("\r".join(records).encode("utf-8-sig"))
+    cantons = read_dictionary(spark, path, CANTON_LIST).collect()
+    assert [tuple(r) for r in cantons] == [("01450", " Sígsig ", "AZUAY", "CANTON")]
+    codes = read_dictionary(spark, path, CODE_LISTS).collect()
+    assert {tuple(r) for r in codes} == {("COLOR", "AZU", 'dark; "navy"'), ("COLOR", "NEG", None), ("COLOR", "ROJ", "two\rlines")}
+
+
+def test_only_a_missing_optional_dictionary_is_empty(spark):
+    folder = tempfile.mkdtemp(prefix="dictionary-")
+    missing = read_dictionary(spark, f"{folder}/absent.csv", BRAND_LIST, optional=True)
+    assert missing.columns == ["variable", "marca", "tipo", "categoria"] and missing.count() == 0
+    with pytest.raises(AnalysisException):
+        read_dictionary(spark, f"{folder}/absent.csv", BRAND_LIST).count()
+    _write(folder, "other.csv", "Variable;Otra\rMarca;x\r")
+    with pytest.raises(AnalysisException):
+        read_dictionary(spark, f"{folder}/other.csv", BRAND_LIST, optional=True).count()
+
+
 def test_optional_table_falls_back_only_when_missing(spark, small_dir):
     present = read_optional_table(spark, table_path(small_dir, "brand_catalog"), BRAND_CATALOG_SCHEMA)
     raw = spark.read.parquet(table_path(small_dir, "brand_catalog"))
