@@ -17,7 +17,18 @@ from pyspark.sql import functions as F
 from starmart.operators.dimensions import FIRST_SEEN, distinct_first_seen
 from starmart.operators.lookup import bounded_broadcast
 from starmart.operators.ranking import sequence_number
-from starmart.plans.registrations import FACT_COLUMNS, ROW_ORDER, VEHICLE_ATTRIBUTES, _prepared, build_star
+from starmart.plans.registrations import (
+    FACT_COLUMNS,
+    ROW_ORDER,
+    TECHNOLOGY_ATTRIBUTES,
+    VEHICLE_ATTRIBUTES,
+    _prepared,
+    build_star,
+    calendar_columns,
+    displacement_class,
+    province_code,
+    province_name,
+)
 from starmart.sources.storage import APPEND, REPLACE, read_stored, write_table
 from starmart.sources.tables import read_registrations
 from starmart.sources.workspace import cut_lineage, run_folder
@@ -27,6 +38,29 @@ VEHICLE_SCHEMA = "vehiculo_key long, " + ", ".join(f"{c} string" for c in VEHICL
 LOAD_LOG = "lote string, load long"
 
 
+# The key and the natural attributes of each dimension.
+DIMENSIONS = {
+    "dim_vehicle": ("vehiculo_key", VEHICLE_ATTRIBUTES),
+    "dim_technology": ("tecnologia_key", TECHNOLOGY_ATTRIBUTES),
+    "dim_location": ("ubicacion_key", ("canton",)),
+    "dim_time": ("tiempo_key", ("fecha",)),
+}
+
+
+def with_derived(name: str, members: DataFrame) -> DataFrame:
+    """Members of a dimension with the attributes that follow from their natural ones."""
+    if name == "dim_technology":
+        return members.withColumn("categoria_cilindraje", displacement_class(F.col("cilindraje")))
+    if name == "dim_location":
+        return members.withColumn("provincia_codigo", province_code(F.col("canton"))).withColumn(
+            "provincia_nombre", province_name(F.col("canton"))
+        )
+    if name == "dim_time":
+        cal = calendar_columns(F.col("fecha"))
+        return members.select("*", *[e.alias(n) for n, e in cal.items()])
+    return members
+
+
 def new_members(
     stored: DataFrame | None, increment: DataFrame, attributes: Sequence[str], key: str
 ) -> DataFrame:

@@ -329,15 +329,17 @@ def stratified_sample_by_province(raw: DataFrame, fraction: float = 0.01, seed:
     """A ``fraction`` of each province's rows, drawn by a hash of the delivered line and the seed.
 
     The same seed gives the same rows however the data is partitioned. Copies of one
-    delivered line are drawn together.
+    delivered line are numbered, so that each is drawn on its own.
     """
     rows = raw.select(
         "lote", "linea", "codigo_vehiculo",
         province_name(strip_text(null_if_missing(F.col("canton")))).alias("provincia_nombre"),
     )
+    copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("n"))
+    numbered = copies.select(*rows.columns, F.explode(F.sequence(F.lit(1).cast("long"), "n")).alias("copy"))
     draws = 1 << 30
-    draw = F.pmod(F.xxhash64(F.lit(seed), "provincia_nombre", "lote", "linea"), F.lit(draws))
-    return rows.where(draw < int(fraction * draws))
+    draw = F.pmod(F.xxhash64(F.lit(seed), *numbered.columns), F.lit(draws))
+    return numbered.where(draw < int(fraction * draws)).select(*rows.columns)
 
 
 def import_share_by_country(raw: DataFrame) -> DataFrame:

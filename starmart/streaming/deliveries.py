@@ -27,14 +27,10 @@ from starmart.functions import normalize_text, null_if_missing, parse_date, stri
 from starmart.operators.dimensions import Dimension
 from starmart.operators.lookup import bounded_broadcast
 from starmart.plans.audits import catalog_brands
-from starmart.plans.incremental import new_members
+from starmart.plans.incremental import DIMENSIONS, new_members, with_derived
 from starmart.plans.registrations import (
-    TECHNOLOGY_ATTRIBUTES,
     VEHICLE_ATTRIBUTES,
     _prepared,
-    calendar_columns,
-    displacement_class,
-    province_code,
     province_name,
     resolve_fact,
 )
@@ -116,6 +112,28 @@ def daily_counts_by_province(
     return spark.read.parquet(out)
 
 
+def late_rows_by_lag(
+    spark: SparkSession, folder: str, checkpoint: str, out: str, max_files: int = DEFAULT_MAX_FILES
+) -> DataFrame:
+    """Per delivery file, the rows that came so many days after their registration date.
+
+    Files land on the day after their date, so up to two days are on time. Rows without a
+    valid date are counted apart. The state holds one counter per file and bucket.
+    """
+    rows = delivery_stream(spark, folder, max_files)
+    fecha = parse_date(null_if_missing(F.col("fecha_proceso")))
+    arrived = F.to_date(F.to_utc_timestamp("recibido_en", F.current_timezone()))
+    lag = F.date_diff(arrived, fecha)
+    bucket = F.when(lag.isNull(), "no date").when(lag < 0, "<0")
+    for first, last in ((0, 2), (3, 7), (8, 30), (31, 90)):
+        bucket = bucket.when(lag <= last, f"{first}-{last}")
+    counts = rows.groupBy("lote", bucket.otherwise(">90").alias("lag_bucket")).agg(F.count(F.lit(1)).alias("rows"))
+    run_until_caught_up(
+        counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(_overwrite(out))
+    )
+    return spark.read.parquet(out)
+
+
 # Per-file outputs ------------------------------------------------------------------------
 
 
@@ -133,7 +151,8 @@ def dedup_deliveries(spark: SparkSession, folder: str, checkpoint: str, out: str
         names = [r.lote for r in batch.select("lote").distinct().collect()]
         stored = read_stored(spark, out, schema).where(F.col("_file").isin(names)).select("lote", "linea")
         fresh = batch.dropDuplicates(["lote", "linea"]).join(stored, ["lote", "linea"], "left_anti")
-        fresh.withColumn("_file", F.col("lote")).write.mode("append").partitionBy("_file").parquet(out)
+        # The join puts its keys first.
+        fresh.select(*batch.columns, F.col("lote").alias("_file")).write.mode("append").partitionBy("_file").parquet(out)
 
     run_until_caught_up(
         delivery_stream(spark, folder, max_files).writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
@@ -176,27 +195,6 @@ def unknown_brand_alerts(
 
 # Star loading -----------------------------------------------------------------------------
 
-DIMENSIONS = {
-    "dim_vehicle": ("vehiculo_key", VEHICLE_ATTRIBUTES),
-    "dim_technology": ("tecnologia_key", TECHNOLOGY_ATTRIBUTES),
-    "dim_location": ("ubicacion_key", ("canton",)),
-    "dim_time": ("tiempo_key", ("fecha",)),
-}
-
-
-def _derived(name: str, members: DataFrame) -> DataFrame:
-    if name == "dim_technology":
-        return members.withColumn("categoria_cilindraje", displacement_class(F.col("cilindraje")))
-    if name == "dim_location":
-        return members.withColumn("provincia_codigo", province_code(F.col("canton"))).withColumn(
-            "provincia_nombre", province_name(F.col("canton"))
-        )
-    if name == "dim_time":
-        cal = calendar_columns(F.col("fecha"))
-        return members.select("*", *[e.alias(n) for n, e in cal.items()])
-    return members
-
-
 def load_star_stream(spark: SparkSession, folder: str, warehouse: str, checkpoint: str, max_files: int = DEFAULT_MAX_FILES) -> None:
     """Extend the stored dimensions and append fact rows as delivery files arrive.
 
@@ -221,7 +219,7 @@ def load_star_stream(spark: SparkSession, folder: str, warehouse: str, checkpoin
             for name, (key, attrs) in DIMENSIONS.items():
                 path = f"{warehouse}/{name}"
                 schema = sources[name].select(F.lit(0).cast("long").alias(key), *attrs).schema
-                added = _derived(name, new_members(read_stored(spark, path, schema), sources[name], attrs, key))
+                added = with_derived(name, new_members(read_stored(spark, path, schema), sources[name], attrs, key))
                 added.write.mode("append").parquet(path)
                 stored[name] = Dimension(spark.read.parquet(path), None)
             fact = resolve_fact(prepared, *stored.values())

@@ -47,7 +47,7 @@ def test_file_counts_survive_restart(spark, staged):
 def test_dedup_survives_restart(spark, staged):
     raw, folder, wave = staged
     got = _twice(wave, lambda: D.dedup_deliveries(spark, f"{folder}/in", f"{folder}/cp", f"{folder}/out", 40))
-    assert_same_rows(got.select(*raw.columns), raw.distinct().toPandas())
+    assert_same_rows(got, raw.distinct().toPandas())
 
 
 def test_star_stream_equals_batch_view(spark, staged):
