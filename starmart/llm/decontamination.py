@@ -47,7 +47,9 @@ UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer
 def _readable(text: str | Column) -> Column:
     """A text in lower case, with spaces around the characters of scripts that have none."""
     lower = F.lower(text)
-    return F.when(lower.rlike(UNSPACED), F.regexp_replace(lower, f"({UNSPACED})", " $1 ")).otherwise(lower)
+    # Texts in ASCII alone need no search for such characters.
+    unspaced = (F.octet_length(lower) > F.length(lower)) & lower.rlike(UNSPACED)
+    return F.when(unspaced, F.regexp_replace(lower, f"({UNSPACED})", " $1 ")).otherwise(lower)
 
 
 def _seeds(words: np.ndarray, lengths: list[int]) -> Iterator[np.ndarray]:
