@@ -29,3 +29,13 @@ short AS (SELECT canton, count(*) AS registrations FROM clean
 SELECT canton, codigo AS restored_canton, descripcion AS canton_name, registrations,
        {PROVINCE_CASE.format(c='canton')} AS province_as_loaded, {PROVINCE_CASE.format(c='codigo')} AS province_restored
 FROM short JOIN canton_catalog ON codigo = '0' || canton"""
+
+_LATEST = ", ".join(
+    f"arg_max({c}, row(coalesce(fecha_proceso, DATE '0001-01-01'), rn)) FILTER ({c} IS NOT NULL) AS {c}"
+    for c in ("marca", "modelo", "pais", "anio_modelo", "clase", "sub_clase", "tipo", "tipo_combustible", "cilindraje", "canton", "avaluo")
+)
+CURRENT_VEHICLE_REGISTER_SQL = f"""WITH {clean_cte()},
+rows AS (SELECT * REPLACE ({norm('clase')} AS clase, {norm('sub_clase')} AS sub_clase, {norm('tipo')} AS tipo,
+           CASE WHEN regexp_full_match({strip('anio_modelo')}, '[0-9]{{4}}') THEN {strip('anio_modelo')} END AS anio_modelo)
+         FROM clean WHERE codigo_vehiculo IS NOT NULL)
+SELECT codigo_vehiculo, {_LATEST}, max(fecha_proceso) AS last_registration FROM rows GROUP BY codigo_vehiculo"""
