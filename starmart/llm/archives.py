@@ -88,15 +88,18 @@ def arc_records(file: io.BufferedIOBase, name: str) -> Iterator[dict]:
         known = dict(zip(fields, (p.decode("utf-8", "replace") for p in parts), strict=False))
         head, payload = split_http(block)
         kind = "warcinfo" if opening else "response" if head else "resource"
+        digest = payload_digest(payload)
+        # Files of different crawls may share a name, so the record itself counts too.
+        own = f"{name}#{number} {known['date']} {known['url']} {digest}"
         yield {
-            "record_id": f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{number}')}",
+            "record_id": f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, own)}",
             "record_type": kind,
             "date": iso_date(known["date"]),
             "url": known["url"],
             "ip": known["ip"],
             "mime": known["mime"],
             "refers_to": None,
-            "payload_digest": payload_digest(payload),
+            "payload_digest": digest,
             "truncated": len(block) < length,
             "head": head,
             "payload": payload,
@@ -165,8 +168,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def http_header(name: str) -> Column:
-    """A header from a record's ``head``; null where it is missing."""
-    found = F.regexp_extract(F.decode("head", "UTF-8"), f"(?im)^{name}: *([^\\r\\n]*)", 1)
+    """A header from a record's ``head``; null where it is missing. Bytes that are not UTF-8 become U+FFFD."""
+    found = F.regexp_extract(F.make_valid_utf8(F.col("head").cast("string")), f"(?im)^{name}: *([^\\r\\n]*)", 1)
     return F.when(found != "", found)
 
 

@@ -163,7 +163,11 @@ def read_token_shards(spark: SparkSession, folder: str, first: int = 0) -> DataF
                 slots = np.arange(start, len(lines)) + shard * PER_SHARD
                 yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(list(ids), pa.list_(pa.int32()))], ["slot", "tokens"])
 
-    files = spark.read.format("binaryFile").load(folder).where(F.col("shard") >= first // PER_SHARD)
+    files = spark.read.format("binaryFile").load(folder)
+    if "shard" not in files.columns:
+        # An empty table left no shards.
+        return spark.createDataFrame([], "slot long, tokens array<int>")
+    files = files.where(F.col("shard") >= first // PER_SHARD)
     return files.select(F.col("shard").cast("long"), "content").mapInArrow(records, "slot long, tokens array<int>")
 
 

@@ -31,3 +31,21 @@ def test_arc_to_warc(spark, tmp_path):
     assert pages[0].refers_to == pages[1].record_id and pages[0].payload_digest == archives.payload_digest(b"same\r\n\r\nbody")
     assert sorted(bytes(r.payload) for r in rows if r.record_type == "resource") == [b"line 1", b"line 2"]
     assert sum(r.record_type == "warcinfo" for r in rows) == 2
+
+
+def test_records_of_files_with_one_name_differ_and_headers_need_no_utf8(spark, tmp_path):
+    # Two made-up crawls whose files share a name; their heads are in Latin-1.
+    for crawl in (b"a", b"b"):
+        folder = tmp_path / "arc" / crawl.decode()
+        folder.mkdir(parents=True)
+        content = b"filedesc://t.arc 0.0.0.0 2001 text/plain %d\n%s\n" % (len(OPENING[1]), OPENING[1])
+        head = b"HTTP/1.1 200 OK\r\nServer: caf\xe9\r\nX-Page: %s\r\n\r\n" % crawl
+        (folder / "part-0.arc").write_bytes(content + record(b"http://%s/" % crawl, b"20010102", head + crawl, b""))
+        archives.convert_arc(spark, str(folder), str(tmp_path / "warc" / crawl.decode()))
+    rows = [
+        archives.read_warc(spark, str(tmp_path / "warc" / c)).where("record_type = 'response'")
+        .select("record_id", archives.http_header("X-Page").alias("page"), archives.http_header("Server").alias("server")).first()
+        for c in "ab"
+    ]
+    assert [r.page for r in rows] == ["a", "b"] and rows[0].server == "caf\ufffd"
+    assert rows[0].record_id != rows[1].record_id
