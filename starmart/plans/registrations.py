@@ -136,7 +136,7 @@ def displacement_class(cc: Column) -> Column:
 
 
 def _prepared(raw: DataFrame, as_written: bool = False) -> DataFrame:
-    """Cleaned registrations plus the raw values the ``as_written`` lookups need."""
+    """Cleaned registrations plus the raw values that ``as_written`` lookups and repairs need."""
     m = {c: null_if_missing(F.col(c)) for c in raw.columns if c not in ROW_ORDER}
     order = MONTH_FIRST_FIRST if as_written else DAY_FIRST
     return raw.select(
@@ -159,6 +159,7 @@ def _prepared(raw: DataFrame, as_written: bool = False) -> DataFrame:
         "recibido_en",
         m["pais"].alias("pais_raw"),
         m["canton"].alias("canton_raw"),
+        m["avaluo"].alias("avaluo_raw"),
     )
 
 

@@ -39,3 +39,18 @@ rows AS (SELECT * REPLACE ({norm('clase')} AS clase, {norm('sub_clase')} AS sub_
            CASE WHEN regexp_full_match({strip('anio_modelo')}, '[0-9]{{4}}') THEN {strip('anio_modelo')} END AS anio_modelo)
          FROM clean WHERE codigo_vehiculo IS NOT NULL)
 SELECT codigo_vehiculo, {_LATEST}, max(fecha_proceso) AS last_registration FROM rows GROUP BY codigo_vehiculo"""
+
+MONTHLY_FLEET_BY_PROVINCE_SQL = f"""WITH stays AS ({VEHICLE_CANTON_HISTORY_SQL}),
+steps AS (SELECT provincia_nombre AS p, valid_from AS d,
+                 lag(provincia_nombre) OVER (PARTITION BY codigo_vehiculo ORDER BY valid_from) AS b FROM stays),
+events AS (SELECT p, d, 'joined' AS kind, 1 AS n FROM steps WHERE b IS NULL
+           UNION ALL SELECT p, d, 'in', 1 FROM steps WHERE b <> p
+           UNION ALL SELECT b, d, 'out', -1 FROM steps WHERE b <> p),
+months AS (SELECT unnest(generate_series(date_trunc('month', min(recibido_en)), date_trunc('month', max(recibido_en)),
+                                         INTERVAL 1 MONTH))::DATE AS month FROM vehicle_registrations)
+SELECT p AS provincia_nombre, month, coalesce(sum(n) FILTER (d < month), 0)::BIGINT AS opening,
+       count(*) FILTER (kind = 'joined' AND date_trunc('month', d) = month) AS joined,
+       count(*) FILTER (kind = 'in' AND date_trunc('month', d) = month) AS moved_in,
+       count(*) FILTER (kind = 'out' AND date_trunc('month', d) = month) AS moved_out,
+       coalesce(sum(n) FILTER (d < month + INTERVAL 1 MONTH), 0)::BIGINT AS closing
+FROM events, months GROUP BY p, month"""
