@@ -233,7 +233,9 @@ def round_trip_documents(spark: SparkSession, source_dir: str, tokenizer_dir: st
     """Encode every stored document and decode it again: the number of ids, and digests of ids and text."""
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
-    coded = docs.select("doc_id", encode("text", model).alias("ids"))
+    # Tied to the task's partition id, the ids are not worked out a second time for decoding.
+    ids = F.when(F.spark_partition_id() >= 0, encode("text", model))
+    coded = docs.select("doc_id", ids.alias("ids"))
     both = coded.select("doc_id", "ids", decode("ids", model).alias("decoded"))
     return both.select(
         "doc_id",
