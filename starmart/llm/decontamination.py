@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.words import PUNCTUATION, mix, text_words, windows
+from starmart.llm.words import PUNCTUATION, UNSPACED, mix, text_words, windows
 from starmart.operators.lookup import bounded_broadcast
 from starmart.sources.workspace import cut_lineage
 
@@ -41,7 +41,6 @@ BEFORE, AFTER = STRETCH - 1, 2 * STRETCH - 1
 FEWEST = 5
 # Bits of the map of benchmark seeds; each seed sets two.
 MAP_BITS = 1 << 24
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
 def _readable(text: str | Column) -> Column:

@@ -18,6 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.words import UNSPACED
 from starmart.operators.lookup import bounded_broadcast
 from starmart.sources.workspace import cut_lineage
 
@@ -29,8 +30,14 @@ SEED = 17
 
 
 def word_count(text: str | Column) -> Column:
-    """Words of a text, as a measure of its tokens; null counts as none."""
-    return F.coalesce(F.regexp_count(text, F.lit("[^ \\t\\n\\x0B\\f\\r]+")), F.lit(0)).cast("long")
+    """Words of a text, as a measure of its tokens; null counts as none.
+
+    In scripts without spaces between words, every character counts.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    words = F.regexp_count(text, F.lit("[^ \\t\\n\\x0B\\f\\r]+"))
+    characters = F.when(F.octet_length(text) > F.length(text), F.regexp_count(text, F.lit(UNSPACED))).otherwise(0)
+    return F.coalesce(words + characters, F.lit(0)).cast("long")
 
 
 def find_exponent(shares: DataFrame, repetitions: float, entropy: float | None = None) -> float:
@@ -142,5 +149,7 @@ def mix_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def repeat_to_mixture(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The documents, those of smaller sources repeated up to twice so that all sources weigh in."""
-    mixed = mix_sources(docs, "doc_id", "source", word_count("text"))
-    return mixed.select(*[F.col(f"`{c}`") for c in docs.columns])
+    # Packed into one value, the columns may have any name.
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    packed = docs.select("doc_id", "source", "text", row.alias("row"))
+    return mix_sources(packed, "doc_id", "source", word_count("text")).select("row.*")

@@ -9,6 +9,7 @@ runs at once may scan a content twice, which reading the ledger undoes.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 import pyarrow as pa
@@ -24,7 +25,8 @@ RULES = (
     ("access", r"AKIA[A-Z0-9]+", 0, 18),
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 )
-RULE_SET = "2024-1"
+# Contents are scanned again when a rule changes.
+RULE_SET = hashlib.sha256(repr(RULES).encode()).hexdigest()[:16]
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 LEDGER = f"blob string, rule_set string, spans {SPANS}"
 
@@ -54,8 +56,8 @@ def _scanned(blobs: pa.Array) -> pa.Array:
 def scan_versions(versions: DataFrame, content: str, ledger: str, *, rule_set: str = RULE_SET) -> DataFrame:
     """Add ``spans`` (kind, start, end) to every version, scanning only contents new to ``ledger``.
 
-    ``content`` names the text column, which the result leaves out; a null text is
-    empty. ``ledger`` is a folder in shared storage and may not exist yet. Contents
+    ``content`` names the text column, which the result leaves out, as well as an earlier
+    column ``spans``; a null text is empty. ``ledger`` is a folder in shared storage and may not exist yet. Contents
     travel compressed, and a copied content is dropped before the shuffle.
     """
     spark = versions.sparkSession
@@ -74,9 +76,10 @@ def scan_versions(versions: DataFrame, content: str, ledger: str, *, rule_set: s
         .groupBy(F.col("blob").alias("_blob"))
         .agg(F.first("spans").alias("_spans"))
     )
-    joined = versions.withColumn("_key", blob).drop(content).join(findings, F.col("_key") == F.col("_blob"), "left")
-    spans = F.coalesce("_spans", F.array().cast(SPANS)).alias("spans")
-    return joined.select(*[F.col(f"`{c}`") for c in versions.columns if c not in (content, "spans")], spans)
+    # Packed into one value, the other columns may have any name.
+    others = F.struct(*[F.col(f"`{c}`") for c in versions.columns if c not in (content, "spans")])
+    joined = versions.select(others.alias("row"), blob.alias("_key")).join(findings, F.col("_key") == F.col("_blob"), "left")
+    return joined.select("row.*", F.coalesce("_spans", F.array().cast(SPANS)).alias("spans"))
 
 
 def _count(kind: str) -> Column:

@@ -201,10 +201,11 @@ def shard_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def add_shards(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The documents with their ``shard`` and ``slot``; earlier columns of these names are replaced."""
-    marked = docs.drop("shard", "slot").withColumn("_crc", F.crc32(F.coalesce(F.col("text"), F.lit(""))))
+    # Packed into one value, the columns may have any name.
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("shard", "slot")])
+    marked = docs.select(row.alias("row"), "doc_id", F.crc32(F.coalesce(F.col("text"), F.lit(""))).alias("_crc"))
     placed = shard_by_text(docs).select("doc_id", F.col("text_crc32").alias("_crc"), "shard", "slot")
     copy = F.row_number().over(Window.partitionBy("doc_id", "_crc").orderBy("_crc")).alias("_copy")
     left, right = marked.select("*", copy), placed.select("*", copy)
     same = [left[c].eqNullSafe(right[c]) for c in ("doc_id", "_crc", "_copy")]
-    kept = [left[f"`{c}`"] for c in docs.columns if c not in ("shard", "slot")]
-    return left.join(right, same).select(*kept, right["shard"], right["slot"])
+    return left.join(right, same).select("row.*", "shard", "slot")

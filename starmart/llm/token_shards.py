@@ -5,8 +5,9 @@ keyed Feistel network permutes the sequence numbers 0..n-1; values outside the r
 are sent through it again until they fall inside (cycle-walking). That gives every
 sequence a slot of its own without a table of the order. Shards hold consecutive slots
 in order, so a reader starts at any slot by arithmetic and reads on sequentially.
+Shards grow with the data up to about 270 MB, and a task writes several when there are many.
 
-A record is the sequence's ids as little-endian 16-bit numbers and one line feed.
+A shard is named by its first slot. A record is the sequence's ids as little-endian 16-bit numbers and one line feed.
 """
 
 from __future__ import annotations
@@ -29,7 +30,10 @@ from starmart.sources.workspace import cut_lineage, run_folder
 
 LENGTH = 2048
 STRIDE = 2 * LENGTH + 1
-PER_SHARD = 4096
+# Sequences to a shard, at least and at most; in between there are about this many shards.
+LEAST_PER_SHARD, MOST_PER_SHARD = 1 << 12, 1 << 16
+SHARDS = 10_000
+MOST_TASKS = 50_000
 KEY = 20240601
 ROUNDS = 6
 # Sequences wait for their slot in compressed form; the dictionary comes from this many texts.
@@ -61,6 +65,11 @@ def permuted(numbers: np.ndarray, size: int, key: int = KEY) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def shard_size(total: int) -> int:
+    """Sequences to a shard when ``total`` are stored."""
+    return min(MOST_PER_SHARD, max(LEAST_PER_SHARD, -(-total // SHARDS)))
+
+
 def _common_tokens(docs: DataFrame, ranks: bytes) -> bytes:
     """Tokens of SAMPLED opening passages, as a dictionary that makes stored sequences smaller; contents never depend on it."""
     passages = docs.where("text is not null").select(F.substring("text", 1, 2000)).limit(SAMPLED).collect()
@@ -112,12 +121,13 @@ def _sequences(ranks: bytes, common: bytes):
     return cut
 
 
-def write_token_shards(docs: DataFrame, ranks_file: str, folder: str, *, key: int = KEY) -> DataFrame:
+def write_token_shards(docs: DataFrame, ranks_file: str, folder: str, *, key: int = KEY, per_shard: int | None = None) -> DataFrame:
     """Store the tokens of ``docs`` (doc_id, text) below ``folder``, which must be new.
 
-    Returns one row per sequence: slot, shard, offset (the record's first byte in its
-    shard), n_tokens (without padding) and doc_ids (the documents it has tokens of). A null or
-    empty text adds its end token only. The vocabulary must leave a 16-bit id free.
+    Returns one row per sequence: slot, shard (the first slot of its shard), offset (the record's
+    first byte there), n_tokens (without padding) and doc_ids (the documents it has tokens of).
+    A null or empty text adds its end token only, and an empty table stores nothing. The
+    vocabulary must leave a 16-bit id free. ``per_shard`` sets the sequences to a shard.
     """
     with open(ranks_file, "rb") as file:
         ranks = file.read()
@@ -143,12 +153,13 @@ def write_token_shards(docs: DataFrame, ranks_file: str, folder: str, *, key: in
     number = F.col("_before") + F.col("_id").bitwiseAND((1 << 33) - 1)
     slot = F.arrow_udf(slots, "long")(number)
     placed = made.withColumn("_task", task).join(F.broadcast(offsets), "_task").withColumn("slot", slot)
-    placed = placed.withColumn("shard", F.floor(F.col("slot") / PER_SHARD))
-    shards = max(1, -(-total // PER_SHARD))
+    size = per_shard or shard_size(total)
+    placed = placed.withColumn("shard", F.col("slot") - F.col("slot") % size)
+    tasks = min(MOST_TASKS, max(1, -(-total // size)))
     record = F.arrow_udf(unpacked, "binary")("packed").cast("string").alias("value")
-    ordered = placed.select("shard", "slot", "packed").repartitionByRange(shards, "shard").sortWithinPartitions("shard", "slot")
+    ordered = placed.select("shard", "slot", "packed").repartitionByRange(tasks, "shard").sortWithinPartitions("shard", "slot")
     ordered.select(record, "shard").write.partitionBy("shard").option("lineSep", "\n").text(folder)
-    return placed.select("slot", "shard", (F.col("slot") % PER_SHARD * STRIDE).alias("offset"), "n_tokens", "doc_ids")
+    return placed.select("slot", "shard", ((F.col("slot") - F.col("shard")) * STRIDE).alias("offset"), "n_tokens", "doc_ids")
 
 
 def read_token_shards(spark: SparkSession, folder: str, first: int = 0) -> DataFrame:
@@ -158,16 +169,16 @@ def read_token_shards(spark: SparkSession, folder: str, first: int = 0) -> DataF
         for batch in batches:
             for shard, content in zip(batch["shard"].to_pylist(), batch["content"], strict=True):
                 lines = np.frombuffer(content.as_buffer(), np.uint8).reshape(-1, STRIDE)
-                start = max(0, first - shard * PER_SHARD)
+                start = max(0, first - shard)
                 ids = np.ascontiguousarray(lines[start:, :-1]).view("<u2").astype(np.int32)
-                slots = np.arange(start, len(lines)) + shard * PER_SHARD
+                slots = np.arange(start, len(lines)) + shard
                 yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(list(ids), pa.list_(pa.int32()))], ["slot", "tokens"])
 
     files = spark.read.format("binaryFile").load(folder)
     if "shard" not in files.columns:
         # An empty table left no shards.
         return spark.createDataFrame([], "slot long, tokens array<int>")
-    files = files.where(F.col("shard") >= first // PER_SHARD)
+    files = files.where(F.col("shard") + F.col("length") / STRIDE > first)
     return files.select(F.col("shard").cast("long"), "content").mapInArrow(records, "slot long, tokens array<int>")
 
 

@@ -15,6 +15,8 @@ import pyarrow as pa
 # Texts are hashed in runs of about this many bytes; a longer text forms a run alone.
 RUN_BYTES = 2 << 20
 SHINGLE_WORDS = 5
+# A character of a script that puts no spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 # Bytes between words: ASCII white space, or everything in ASCII but letters and digits.
 WHITE_SPACE = np.zeros(256, bool)
