@@ -3,16 +3,18 @@
 Every job reads a folder of delivery files (Parquet, the registration schema)
 as a file stream. Progress lives in a checkpoint folder, so a restarted job
 neither skips nor repeats files. Jobs run with an ``availableNow`` trigger:
-each run processes what has arrived, in micro-batches of at most
-``max_files`` files, and stops; a scheduler reruns it as files land.
+each run processes what has arrived, in micro-batches, and stops; a scheduler
+reruns it as files land. Every micro-batch has a fixed cost, so by default its
+size is bounded by bytes (``BATCH_BYTES``), however small the files are;
+``max_files`` bounds it by files instead.
 
 Sinks are written from ``foreachBatch`` so that replaying a micro-batch after a
 failure is harmless:
 
 * running counts keep their state in the stream's state store and rewrite
   their (small) result table each batch;
-* deduplicated rows and fact rows are written into partitions owned by a
-  delivery file or by the batch id, so a replay overwrites, never appends twice.
+* deduplicated rows and fact rows are written into partitions owned by the
+  batch id, so a replay overwrites, never appends twice.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from starmart.functions import normalize_text, null_if_missing, parse_date, strip_text
 from starmart.operators.dimensions import Dimension
@@ -37,14 +39,16 @@ from starmart.plans.registrations import (
 from starmart.sources.storage import read_stored
 from starmart.sources.tables import REGISTRATION_SCHEMA
 
-DEFAULT_MAX_FILES = 64
+# Bytes of delivery files that one micro-batch takes.
+BATCH_BYTES = 1 << 30
 
 
-def delivery_stream(spark: SparkSession, folder: str, max_files: int = DEFAULT_MAX_FILES) -> DataFrame:
+def delivery_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Delivery files under ``folder`` as a stream of raw registration rows (declared schema)."""
+    bound = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", BATCH_BYTES)
     return (
         spark.readStream.schema(REGISTRATION_SCHEMA)
-        .option("maxFilesPerTrigger", max_files)
+        .option(*bound)
         .option("recursiveFileLookup", "true")
         .parquet(folder)
     )
@@ -68,7 +72,7 @@ def _overwrite(path: str) -> Callable[[DataFrame, int], None]:
 # Running counts -------------------------------------------------------------------------
 
 
-def batch_row_counts(spark: SparkSession, folder: str, checkpoint: str, out: str, max_files: int = DEFAULT_MAX_FILES) -> DataFrame:
+def batch_row_counts(spark: SparkSession, folder: str, checkpoint: str, out: str, max_files: int | None = None) -> DataFrame:
     """Per delivery file: rows received, loaded (valid date), missing a date, with a bad date.
 
     The counts are stream state, so they stay right however files are split
@@ -90,7 +94,7 @@ def batch_row_counts(spark: SparkSession, folder: str, checkpoint: str, out: str
 
 
 def daily_counts_by_province(
-    spark: SparkSession, folder: str, checkpoint: str, out: str, max_files: int = DEFAULT_MAX_FILES
+    spark: SparkSession, folder: str, checkpoint: str, out: str, max_files: int | None = None
 ) -> DataFrame:
     """Registrations per registration date and province, late rows counted into their own date.
 
@@ -113,7 +117,7 @@ def daily_counts_by_province(
 
 
 def late_rows_by_lag(
-    spark: SparkSession, folder: str, checkpoint: str, out: str, max_files: int = DEFAULT_MAX_FILES
+    spark: SparkSession, folder: str, checkpoint: str, out: str, max_files: int | None = None
 ) -> DataFrame:
     """Per delivery file, the rows that came so many days after their registration date.
 
@@ -137,31 +141,31 @@ def late_rows_by_lag(
 # Per-file outputs ------------------------------------------------------------------------
 
 
-def dedup_deliveries(spark: SparkSession, folder: str, checkpoint: str, out: str, max_files: int = DEFAULT_MAX_FILES) -> DataFrame:
+def dedup_deliveries(spark: SparkSession, folder: str, checkpoint: str, out: str, max_files: int | None = None) -> DataFrame:
     """Raw rows with repeated delivered lines dropped, all columns unchanged.
 
-    The output, partitioned by delivery file, is the memory of delivered
-    lines: each batch appends only the lines of its files that are not stored
-    yet. It names its files, at most ``max_files``, in the filter, so only their
-    partitions are read. Replaying a batch finds all of its lines stored and appends nothing.
+    The output is the memory of delivered lines: each batch stores, in a partition of
+    its own, the lines that earlier batches have not. Only the stored lines of the batch's
+    own files are compared. Replaying a batch overwrites its partition.
     """
-    schema = StructType([*REGISTRATION_SCHEMA.fields, StructField("_file", StringType())])
+    schema = StructType([*REGISTRATION_SCHEMA.fields, StructField("batch", LongType())])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        names = [r.lote for r in batch.select("lote").distinct().collect()]
-        stored = read_stored(spark, out, schema).where(F.col("_file").isin(names)).select("lote", "linea")
-        fresh = batch.dropDuplicates(["lote", "linea"]).join(stored, ["lote", "linea"], "left_anti")
+        files = bounded_broadcast(batch.select("lote").distinct())
+        stored = read_stored(spark, out, schema).where(F.col("batch") < batch_id).select("lote", "linea")
+        known = stored.join(files, "lote", "left_semi")
+        fresh = batch.dropDuplicates(["lote", "linea"]).join(known, ["lote", "linea"], "left_anti")
         # The join puts its keys first.
-        fresh.select(*batch.columns, F.col("lote").alias("_file")).write.mode("append").partitionBy("_file").parquet(out)
+        fresh.select(*batch.columns).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
     run_until_caught_up(
         delivery_stream(spark, folder, max_files).writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     )
-    return spark.read.parquet(out).drop("_file")
+    return spark.read.schema(schema).parquet(out).drop("batch")
 
 
 def unknown_brand_alerts(
-    spark: SparkSession, folder: str, brand_catalog: DataFrame, checkpoint: str, out: str, max_files: int = DEFAULT_MAX_FILES
+    spark: SparkSession, folder: str, brand_catalog: DataFrame, checkpoint: str, out: str, max_files: int | None = None
 ) -> DataFrame:
     """Per delivery file, once it has arrived: rows, rows with unlisted brands, distinct unlisted brands.
 
@@ -195,7 +199,7 @@ def unknown_brand_alerts(
 
 # Star loading -----------------------------------------------------------------------------
 
-def load_star_stream(spark: SparkSession, folder: str, warehouse: str, checkpoint: str, max_files: int = DEFAULT_MAX_FILES) -> None:
+def load_star_stream(spark: SparkSession, folder: str, warehouse: str, checkpoint: str, max_files: int | None = None) -> None:
     """Extend the stored dimensions and append fact rows as delivery files arrive.
 
     For each micro-batch: members not yet stored get the next keys (existing

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
@@ -62,3 +63,11 @@ def test_star_stream_equals_batch_view(spark, staged):
     assert_same_rows(got, expected.toPandas())
     keys = spark.read.parquet(f"{folder}/star/dim_vehicle")
     assert keys.count() == keys.select("vehiculo_key").distinct().count()
+
+
+def test_small_files_share_a_batch(spark, staged):
+    raw, folder, wave = staged
+    wave(True)
+    D.dedup_deliveries(spark, f"{folder}/in", f"{folder}/cp", f"{folder}/out")
+    assert raw.where("lote < 'matriculas_20240701'").select("lote").distinct().count() > 100
+    assert [name for name in os.listdir(f"{folder}/out") if name.startswith("batch=")] == ["batch=0"]
