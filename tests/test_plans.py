@@ -10,7 +10,8 @@ import pytest
 from starmart.plans import audits as A
 from starmart.plans import reports as P
 from starmart.plans.registrations import build_star
-from starmart.sources.tables import read_registrations
+from starmart.sources.tables import read_registrations, read_source
+from starmart.sources.workspace import cut_lineage
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct")
 
@@ -47,3 +48,16 @@ def test_flagship_scan_reads_only_needed_columns(spark, small_dir):
 def test_no_python_or_pairwise_joins(spark, small_dir, job):
     plan = plan_of(job(spark, small_dir))
     assert not any(word in plan for word in FORBIDDEN)
+
+
+def test_rows_are_split_by_stored_violations(spark, small_dir):
+    raw = read_registrations(spark, small_dir)
+    stored = cut_lineage(A.spec_violations(raw, read_source(spark, small_dir, "field_specs")))
+    parts = A.split_by_violations(raw, stored)
+    # Checking values again would explode every row into its fields.
+    assert not any("Generate" in plan_of(part) for part in parts)
+    assert sum(part.count() for part in parts) == raw.count()
+
+
+def test_purchase_lags_come_from_one_pass(spark, small_dir):
+    assert "parquet" not in plan_of(A.purchase_to_registration_lag_job(spark, small_dir))
