@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from starmart.plans.audits import exact_duplicate_rows
+from starmart.plans.audits import dedup_registrations, exact_duplicate_rows
+from starmart.sources import tables
 
 
 def test_shifted_nulls_are_not_copies(spark):
@@ -10,3 +11,12 @@ def test_shifted_nulls_are_not_copies(spark):
     rows = [("f1", 2, "A", None), ("f1", 2, None, "A"), ("f2", 5, "B", "C"), ("f2", 5, "B", "C"), ("f3", 1, None, None)]
     df = spark.createDataFrame(rows, "lote string, linea long, marca string, modelo string")
     assert [tuple(r) for r in exact_duplicate_rows(df).collect()] == [("f2", 5, 2)]
+
+
+def test_tasks_hold_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 10)
+    # Made-up rows: every line twice.
+    rows = spark.range(400).selectExpr("concat('f', id % 2) AS lote", "id % 200 AS linea")
+    found = dedup_registrations(rows)
+    assert found.count() == 200
+    assert found.rdd.getNumPartitions() == 40
