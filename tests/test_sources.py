@@ -84,3 +84,10 @@ def test_optional_table_falls_back_only_when_missing(spark, small_dir):
     missing = read_optional_table(spark, os.path.join(tempfile.mkdtemp(), "absent.parquet"), BRAND_CATALOG_SCHEMA)
     assert missing.count() == 0
     assert missing.schema == BRAND_CATALOG_SCHEMA
+
+
+def test_parsed_records_are_stored_in_columns(spark):
+    folder = tempfile.mkdtemp(prefix="deliveries-")
+    _write(folder, "a.csv", "CODIGO,CANTON,FECHA PROCESO\n001,01450,01/02/24\n")
+    files = read_delivery_csv(spark, folder, HEADERS, ["codigo", "canton", "fecha"]).inputFiles()
+    assert files and all(f.endswith(".parquet") for f in files)
