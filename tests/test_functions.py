@@ -77,3 +77,9 @@ def test_displacement_class(spark, cc, label):
 def test_province(spark):
     got = _one(spark, ["17001", "25001", "7", None], province_name)
     assert got == ["PICHINCHA", "NO IDENTIFICADA", "NO IDENTIFICADA", "NO IDENTIFICADA"]
+
+
+def test_each_date_text_is_matched_once(spark):
+    texts = spark.createDataFrame([("03/04/24",)], "x string")
+    plan = texts.select(parse_date(F.col("x")).alias("day"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("regexp_replace") == 1
