@@ -203,9 +203,11 @@ def add_shards(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
     """The documents with their ``shard`` and ``slot``; earlier columns of these names are replaced."""
     # Packed into one value, the columns may have any name.
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("shard", "slot")])
-    marked = docs.select(row.alias("row"), "doc_id", F.crc32(F.coalesce(F.col("text"), F.lit(""))).alias("_crc"))
-    placed = shard_by_text(docs).select("doc_id", F.col("text_crc32").alias("_crc"), "shard", "slot")
-    copy = F.row_number().over(Window.partitionBy("doc_id", "_crc").orderBy("_crc")).alias("_copy")
-    left, right = marked.select("*", copy), placed.select("*", copy)
-    same = [left[c].eqNullSafe(right[c]) for c in ("doc_id", "_crc", "_copy")]
-    return left.join(right, same).select("row.*", "shard", "slot")
+    marked = docs.select("doc_id", F.crc32(F.coalesce(F.col("text"), F.lit(""))).alias("_crc"), row.alias("row"))
+    placed = shard_by_text(docs).select("doc_id", F.col("text_crc32").alias("_crc"), F.struct("shard", "slot").alias("place"))
+    # Texts meet their places in one shuffle; a join on the copies' numbers would send every text again.
+    both = marked.unionByName(placed, allowMissingColumns=True).repartition("doc_id", "_crc")
+    alike = Window.partitionBy("doc_id", "_crc", F.col("place").isNull()).orderBy("_crc")
+    numbered = both.withColumn("_copy", F.row_number().over(alike))
+    place = F.max("place").over(Window.partitionBy("doc_id", "_crc", "_copy"))
+    return numbered.withColumn("place", place).where("row is not null").select("row.*", "place.*")

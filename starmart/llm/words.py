@@ -12,8 +12,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-# Texts are hashed in runs of about this many bytes; a longer text forms a run alone.
-RUN_BYTES = 2 << 20
+# Texts are hashed in runs of about this many bytes; a longer text forms a run alone. Every byte
+# takes several words of 8 bytes while its run is hashed.
+RUN_BYTES = 1 << 18
 SHINGLE_WORDS = 5
 # A character of a script that puts no spaces between words.
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
