@@ -14,10 +14,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.dimensions import Dimension
+from starmart.operators.dimensions import Dimension, with_place
 from starmart.operators.filters import filter_computed
 from starmart.plans.incremental import DIMENSIONS, new_members, with_derived
-from starmart.plans.registrations import STAR_INPUT_COLUMNS, STAR_TABLES, _prepared, resolve_fact
+from starmart.plans.registrations import ROW_ORDER, STAR_INPUT_COLUMNS, STAR_TABLES, _prepared, resolve_fact
 from starmart.plans.warehouse import COUNTS_SCHEMA
 from starmart.sources.storage import current_run, publish_tables, read_published
 
@@ -35,12 +35,13 @@ def refresh_keeping_keys(raw: DataFrame, target: str) -> DataFrame:
     prepared = _prepared(raw).select(*STAR_INPUT_COLUMNS).persist()
     try:
         rows_read = prepared.count()
+        placed = with_place(prepared, ROW_ORDER)
 
         def dimension(name: str) -> DataFrame:
             key, attributes = DIMENSIONS[name]
-            rows = prepared
+            rows = placed
             if name == "dim_time":
-                rows = filter_computed(prepared, "fecha_proceso").withColumnRenamed("fecha_proceso", "fecha")
+                rows = filter_computed(placed, "fecha_proceso").withColumnRenamed("fecha_proceso", "fecha")
             stored = read_published(spark, target, name) if published else None
             added = with_derived(name, new_members(stored, rows, attributes, key))
             return added if stored is None else stored.unionByName(added)

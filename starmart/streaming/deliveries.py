@@ -26,11 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from starmart.functions import normalize_text, null_if_missing, parse_date, strip_text
-from starmart.operators.dimensions import Dimension
+from starmart.operators.dimensions import Dimension, with_place
 from starmart.operators.lookup import bounded_broadcast
 from starmart.plans.audits import catalog_brands
 from starmart.plans.incremental import DIMENSIONS, new_members, with_derived
 from starmart.plans.registrations import (
+    ROW_ORDER,
     VEHICLE_ATTRIBUTES,
     _prepared,
     province_name,
@@ -212,11 +213,12 @@ def load_star_stream(spark: SparkSession, folder: str, warehouse: str, checkpoin
     def process(batch: DataFrame, batch_id: int) -> None:
         prepared = _prepared(batch).persist()
         try:
-            dated = prepared.where(F.col("fecha_proceso").isNotNull())
+            placed = with_place(prepared, ROW_ORDER)
+            dated = placed.where(F.col("fecha_proceso").isNotNull())
             sources = {
-                "dim_vehicle": prepared,
-                "dim_technology": prepared,
-                "dim_location": prepared,
+                "dim_vehicle": placed,
+                "dim_technology": placed,
+                "dim_location": placed,
                 "dim_time": dated.withColumnRenamed("fecha_proceso", "fecha"),
             }
             stored = {}
