@@ -67,14 +67,16 @@ def new_members(
     """Members of ``increment`` not yet in ``stored``, keyed after the largest stored key.
 
     ``increment`` is cleaned rows carrying the row order columns. New members
-    are numbered in order of their first row; null attributes match null.
+    are numbered in order of their first row; null attributes match null. Members are
+    found in one pass over the rows and then kept, and the stored ones are compared with
+    them by shuffling both, so neither passes through the driver.
     """
-    members = distinct_first_seen(increment, attributes, ROW_ORDER)
+    members = cut_lineage(distinct_first_seen(increment, attributes, ROW_ORDER))
     offset = 0
     if stored is not None:
         known = stored.select(*[F.col(a).alias(f"_k_{a}") for a in attributes])
         cond = [F.col(a).eqNullSafe(F.col(f"_k_{a}")) for a in attributes]
-        members = members.join(known, cond, "left_anti")
+        members = members.join(known.hint("merge"), cond, "left_anti")
         offset = stored.agg(F.max(key)).first()[0] or 0
     numbered = sequence_number(members, [FIRST_SEEN, *attributes], "_sm_seq")
     return numbered.select((F.col("_sm_seq") + F.lit(offset)).cast("long").alias(key), *attributes)
