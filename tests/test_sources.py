@@ -91,3 +91,13 @@ def test_parsed_records_are_stored_in_columns(spark):
     _write(folder, "a.csv", "CODIGO,CANTON,FECHA PROCESO\n001,01450,01/02/24\n")
     files = read_delivery_csv(spark, folder, HEADERS, ["codigo", "canton", "fecha"]).inputFiles()
     assert files and all(f.endswith(".parquet") for f in files)
+
+
+def test_unused_spare_columns_are_not_stored(spark):
+    folder = tempfile.mkdtemp(prefix="deliveries-")
+    # Made-up records: one as declared, one with a value in a column beyond.
+    _write(folder, "a.csv", "CODIGO,CANTON,FECHA PROCESO\n001,01450,01/02/24\n002,01450,01/02/24,more\n")
+    files = read_delivery_csv(spark, folder, HEADERS, ["codigo"]).inputFiles()
+    sizes = spark.read.parquet(*files).where("file_path is not null").selectExpr("size(_tokens)", "_tokens[0]")
+    stored = {code: size for size, code in sizes.collect()}
+    assert stored["001"] == len(HEADERS) < stored["002"]
