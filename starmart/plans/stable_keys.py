@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.dimensions import Dimension, with_place
+from starmart.operators.dimensions import stored_dimension, with_place
 from starmart.operators.filters import filter_computed
 from starmart.plans.incremental import DIMENSIONS, new_members, with_derived
 from starmart.plans.registrations import ROW_ORDER, STAR_INPUT_COLUMNS, STAR_TABLES, _prepared, resolve_fact
@@ -47,7 +47,7 @@ def refresh_keeping_keys(raw: DataFrame, target: str) -> DataFrame:
             return added if stored is None else stored.unionByName(added)
 
         def fact(stored: Mapping[str, DataFrame]) -> DataFrame:
-            return resolve_fact(prepared, *[Dimension(stored[name], None) for name in DIMENSIONS])
+            return resolve_fact(prepared, *[stored_dimension(stored[name]) for name in DIMENSIONS])
 
         steps = [(name, lambda _, name=name: dimension(name)) for name in DIMENSIONS]
         _, written = publish_tables(spark, target, [*steps, ("fact_registrations", fact)])
